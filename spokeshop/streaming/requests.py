@@ -11,6 +11,8 @@ micro-batches start and end.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,11 @@ class RequestApplier:
         write_batch(judged.withColumn("reset", F.lit(reset)), self.log_dir, batch_id)
 
 
+def _result_folder(folder: str) -> str:
+    """Each run's results go to a new folder; the log and checkpoint carry over between runs."""
+    return f"{folder}/results/{uuid.uuid4().hex}"
+
+
 def apply_request_stream(spark: SparkSession, path: str, folder: str,
                          max_files_per_trigger: int | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Run the request stream until caught up; returns the tables and the judged requests."""
@@ -93,8 +100,9 @@ def add_parts_stream(spark: SparkSession, path: str, out: str | None = None,
     """Repair lines after every streamed request; also writes them and the quarantine."""
     folder = out_folder(spark, "add_parts_stream", out)
     t, judged = apply_request_stream(spark, path, folder, max_files_per_trigger)
-    lines = write(rules.apply_accepted(t["repair_parts"], judged), folder, "repair_parts")
-    write(judged.filter(F.col("status") == "rejected").drop("batch", "reset"), folder, "quarantine")
+    result = _result_folder(folder)
+    lines = write(rules.apply_accepted(t["repair_parts"], judged), result, "repair_parts")
+    write(judged.filter(F.col("status") == "rejected").drop("batch", "reset"), result, "quarantine")
     return lines
 
 
@@ -105,7 +113,7 @@ def streaming_job_costs(spark: SparkSession, path: str, out: str | None = None,
     t, judged = apply_request_stream(spark, path, folder, max_files_per_trigger)
     lines = rules.apply_accepted(t["repair_parts"], judged)
     costs = job_costs(t["repair_jobs"], lines, t["parts"])
-    return write(costs.select(*JOB_COLUMNS, "cost"), folder, "job_costs")
+    return write(costs.select(*JOB_COLUMNS, "cost"), _result_folder(folder), "job_costs")
 
 
 def _final_lines_sql() -> str:
