@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeshop.functions import canonical_text
 from spokeshop.operators.jobs import JOB_COLUMNS, distinct_jobs, distinct_lines
 
 # Width in days of the date buckets the overlap search joins on.
@@ -104,3 +105,35 @@ def overlapping_jobs(repair_jobs: DataFrame, bucket_days: int = OVERLAP_BUCKET_D
         .filter(a_first & (F.col("start_b") <= F.col("end_a")))
         .select("customer_id", "bike_code", "start_a", "end_a", "start_b", "end_b")
     )
+
+
+def manufacturer_name_variants(manufacturers: DataFrame) -> DataFrame:
+    """Maker names that recur under several IDs once case and surrounding spaces are folded."""
+    named = manufacturers.filter(F.col("name").isNotNull()).select(
+        canonical_text("name").alias("canonical_name"), "manufacturer_id", "name"
+    )
+    return (
+        named.groupBy("canonical_name")
+        .agg(
+            F.count_distinct("manufacturer_id").alias("ids"),
+            F.array_sort(F.collect_set("manufacturer_id")).alias("manufacturer_ids"),
+            F.array_sort(F.collect_set("name")).alias("spellings"),
+        )
+        .filter(F.col("ids") > 1)
+    )
+
+
+def misdated_repair_lines(repair_parts: DataFrame, repair_jobs: DataFrame) -> DataFrame:
+    """Lines whose job is unknown but whose customer, bike and start date match known jobs.
+
+    Such a line most likely carries a wrong end date; ``candidate_end_dates`` lists the end
+    dates of the matching jobs, so a fix can be reviewed.
+    """
+    jobs = distinct_jobs(repair_jobs)
+    orphans = distinct_lines(repair_parts).join(jobs, JOB_COLUMNS, "left_anti")
+    candidates = jobs.groupBy("customer_id", "bike_code", "start_date").agg(
+        F.array_sort(F.collect_set("end_date")).alias("candidate_end_dates")
+    )
+    return orphans.join(candidates, ["customer_id", "bike_code", "start_date"]).select(
+        *JOB_COLUMNS, "part_code", "quantity", "candidate_end_dates"
+    )

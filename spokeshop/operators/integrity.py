@@ -117,3 +117,20 @@ def blocked_deletes(tables: Mapping[str, DataFrame], table: str, keys: DataFrame
     if not frames:
         return keys.limit(0).withColumn("child_table", F.lit(None).cast(T.StringType()))
     return _union_all(frames)
+
+
+def bike_delete_blocks(bikes: DataFrame, compatibility: DataFrame, repair_jobs: DataFrame) -> DataFrame:
+    """Whether deleting each bike model is blocked by compatibility rows or repair jobs naming it."""
+    comp = compatibility.groupBy("bike_code").agg(F.count(F.lit(1)).alias("compatibility_refs"))
+    jobs = repair_jobs.groupBy("bike_code").agg(F.count(F.lit(1)).alias("repair_job_refs"))
+    out = (
+        bikes.select("bike_code")
+        .join(comp, "bike_code", "left")
+        .join(jobs, "bike_code", "left")
+        .select(
+            "bike_code",
+            F.coalesce("compatibility_refs", F.lit(0)).cast("long").alias("compatibility_refs"),
+            F.coalesce("repair_job_refs", F.lit(0)).cast("long").alias("repair_job_refs"),
+        )
+    )
+    return out.withColumn("blocked", (F.col("compatibility_refs") > 0) | (F.col("repair_job_refs") > 0))

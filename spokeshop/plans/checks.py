@@ -63,6 +63,20 @@ def unpriced_part_lines(spark: SparkSession, path: str) -> DataFrame:
     return audits.unpriced_part_lines(t["parts"], t["repair_parts"])
 
 
+def manufacturer_name_variants(spark: SparkSession, path: str) -> DataFrame:
+    return audits.manufacturer_name_variants(read_table(spark, path, "manufacturers"))
+
+
+def misdated_repair_lines(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path, ["repair_parts", "repair_jobs"])
+    return audits.misdated_repair_lines(t["repair_parts"], t["repair_jobs"])
+
+
+def bike_delete_blocks(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path, ["bikes", "compatibility", "repair_jobs"])
+    return integrity.bike_delete_blocks(t["bikes"], t["compatibility"], t["repair_jobs"])
+
+
 def _sql_union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
@@ -165,3 +179,32 @@ FROM (SELECT DISTINCT * FROM repair_parts) r JOIN parts p ON p.part_code = r.par
 WHERE p.unit_price IS NULL
 GROUP BY r.part_code
 """
+
+_CANON_NAME = ("upper(substr(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), 1, 1)) || "
+               "lower(substr(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), 2))")
+
+MANUFACTURER_NAME_VARIANTS_SQL = f"""
+SELECT {_CANON_NAME} AS canonical_name, COUNT(DISTINCT manufacturer_id)::BIGINT AS ids,
+       list_sort(list(DISTINCT manufacturer_id)) AS manufacturer_ids, list_sort(list(DISTINCT name)) AS spellings
+FROM manufacturers WHERE name IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT manufacturer_id) > 1
+"""
+
+MISDATED_REPAIR_LINES_SQL = """
+WITH j AS (SELECT DISTINCT customer_id, bike_code, start_date, end_date FROM repair_jobs
+           WHERE customer_id IS NOT NULL AND bike_code IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL)
+SELECT l.*, (SELECT list_sort(list(DISTINCT j.end_date)) FROM j WHERE j.customer_id = l.customer_id
+             AND j.bike_code = l.bike_code AND j.start_date = l.start_date) AS candidate_end_dates
+FROM (SELECT DISTINCT * FROM repair_parts) l
+WHERE NOT EXISTS (SELECT 1 FROM j WHERE j.customer_id = l.customer_id AND j.bike_code = l.bike_code
+                  AND j.start_date = l.start_date AND j.end_date = l.end_date)
+  AND EXISTS (SELECT 1 FROM j WHERE j.customer_id = l.customer_id AND j.bike_code = l.bike_code AND j.start_date = l.start_date)
+"""
+
+BIKE_DELETE_BLOCKS_SQL = """
+SELECT bike_code, compatibility_refs, repair_job_refs, (compatibility_refs > 0 OR repair_job_refs > 0) AS blocked
+FROM (SELECT b.bike_code,
+             (SELECT COUNT(*) FROM compatibility c WHERE c.bike_code = b.bike_code)::BIGINT AS compatibility_refs,
+             (SELECT COUNT(*) FROM repair_jobs j WHERE j.bike_code = b.bike_code)::BIGINT AS repair_job_refs
+      FROM bikes b)
+"""
