@@ -168,6 +168,7 @@ def test_duration_guard_boundaries(spark):
 
 
 def test_phone_update_refuses_collisions(spark):
+    # made-up numbers for the test
     phones = spark.createDataFrame([(cid(3), "+45 1234 5678"), (cid(3), "12345678"), (cid(4), "+4587654321"), (cid(5), "not a number")],
                                    TABLES["phone_numbers"].schema)
     out = {(r.customer_id, r.old_number): (r.phone_number, r.status) for r in changes.tidy_phone_numbers(phones).collect()}
