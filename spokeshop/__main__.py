@@ -1,6 +1,6 @@
 """Run one shop job from the command line and write its result as Parquet.
 
-    spark-submit --py-files spokeshop.zip -m spokeshop JOB TABLE_FOLDER OUTPUT_FOLDER
+    spark-submit --py-files spokeshop.zip spokeshop/__main__.py JOB TABLE_FOLDER OUTPUT_FOLDER
 
 ``python -m spokeshop --list`` prints the job names.
 """
