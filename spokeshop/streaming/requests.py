@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeshop.operators import rules
-from spokeshop.operators.jobs import JOB_COLUMNS, LINE_COLUMNS, job_costs
+from spokeshop.operators.changes import upsert_accumulate
+from spokeshop.operators.jobs import JOB_COLUMNS, LINE_COLUMNS, job_costs, merged_lines
 from spokeshop.plans.outputs import out_folder, write
 from spokeshop.schema import PART_REQUESTS
 from spokeshop.sources import read_tables
-from spokeshop.streaming.sources import exists, run_until_caught_up, stream_table, write_batch
+from spokeshop.streaming.sources import exists, list_children, run_until_caught_up, stream_table, write_batch
 
 CATALOG = ["compatibility", "repair_jobs", "repair_parts", "parts"]
 REQUEST_COLUMNS = PART_REQUESTS.names
@@ -43,15 +44,16 @@ def _current_log(spark: SparkSession, log_dir: str, before: int | None = None) -
 class RequestApplier:
     """foreachBatch handler judging each micro-batch of requests against the log."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], log_dir: str):
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], base_lines: DataFrame, log_dir: str):
         self.spark = spark
         self.t = tables
+        self.base_lines = base_lines
         self.log_dir = log_dir
 
     def _classify(self, reqs: DataFrame, prior: DataFrame | None) -> DataFrame:
         t = self.t
         return rules.classify_requests(
-            reqs, t["compatibility"], t["repair_jobs"], t["repair_parts"], t["parts"], prior=prior
+            reqs, t["compatibility"], t["repair_jobs"], None, t["parts"], prior=prior, lines=self.base_lines
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,13 +81,30 @@ def _result_folder(folder: str) -> str:
     return f"{folder}/results/{uuid.uuid4().hex}"
 
 
+def base_lines(spark: SparkSession, repair_parts: DataFrame, folder: str) -> DataFrame:
+    """The repair lines merged to one row per key, written once per stream folder.
+
+    Micro-batches join their requests against this table instead of merging the raw
+    lines again, and a restarted stream finds it already written. A write that never
+    finished is left alone and a new one is made.
+    """
+    for name in list_children(spark, folder):
+        if name.startswith("base_lines-") and exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{name}")
+    path = f"{folder}/base_lines-{uuid.uuid4().hex}"
+    merged_lines(repair_parts).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def apply_request_stream(spark: SparkSession, path: str, folder: str,
                          max_files_per_trigger: int | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Run the request stream until caught up; returns the tables and the judged requests."""
     t = read_tables(spark, path, CATALOG)
+    t["base_lines"] = base_lines(spark, t["repair_parts"], folder)
     log_dir = f"{folder}/log"
     stream = stream_table(spark, path, "part_requests", max_files_per_trigger)
-    run_until_caught_up(stream, RequestApplier(spark, t, log_dir), f"{folder}/checkpoint", output_mode="append")
+    applier = RequestApplier(spark, t, t["base_lines"], log_dir)
+    run_until_caught_up(stream, applier, f"{folder}/checkpoint", output_mode="append")
     judged = _current_log(spark, log_dir)
     if judged is None:
         judged = rules.classify_requests(
@@ -95,13 +114,18 @@ def apply_request_stream(spark: SparkSession, path: str, folder: str,
     return t, judged
 
 
+def _updated_lines(t: dict[str, DataFrame], judged: DataFrame) -> DataFrame:
+    accepted = judged.filter(F.col("status") == "accepted").select(*LINE_COLUMNS, "quantity")
+    return upsert_accumulate(t["base_lines"], accepted, LINE_COLUMNS, "quantity")
+
+
 def add_parts_stream(spark: SparkSession, path: str, out: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Repair lines after every streamed request; also writes them and the quarantine."""
     folder = out_folder(spark, "add_parts_stream", out)
     t, judged = apply_request_stream(spark, path, folder, max_files_per_trigger)
     result = _result_folder(folder)
-    lines = write(rules.apply_accepted(t["repair_parts"], judged), result, "repair_parts")
+    lines = write(_updated_lines(t, judged), result, "repair_parts")
     write(judged.filter(F.col("status") == "rejected").drop("batch", "reset"), result, "quarantine")
     return lines
 
@@ -111,8 +135,7 @@ def streaming_job_costs(spark: SparkSession, path: str, out: str | None = None,
     """Cost of every job on the repair lines after every streamed request."""
     folder = out_folder(spark, "streaming_job_costs", out)
     t, judged = apply_request_stream(spark, path, folder, max_files_per_trigger)
-    lines = rules.apply_accepted(t["repair_parts"], judged)
-    costs = job_costs(t["repair_jobs"], lines, t["parts"])
+    costs = job_costs(t["repair_jobs"], _updated_lines(t, judged), t["parts"])
     return write(costs.select(*JOB_COLUMNS, "cost"), _result_folder(folder), "job_costs")
 
 

@@ -20,6 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _fs_status(spark, path) is not None
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's Parquet files as a stream, with its declared schema.
 
