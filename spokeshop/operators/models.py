@@ -65,7 +65,8 @@ def repair_duration_model(repair_jobs: DataFrame, repair_parts: DataFrame, bikes
                           test_start: dt.date = TEST_START, test_end: dt.date = TEST_END,
                           max_days: int = MAX_DAYS, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Predicted days for each test job, learned from jobs that started before ``test_start``."""
-    feats = job_features(repair_jobs, repair_parts, bikes).filter(F.col("days").between(0, max_days))
+    # Written once to the checkpoint folder: every level of the model reads the same features.
+    feats = job_features(repair_jobs, repair_parts, bikes).filter(F.col("days").between(0, max_days)).checkpoint()
     train = feats.filter(F.col("start_date") < F.lit(test_start))
     test = feats.filter(F.col("start_date").between(F.lit(test_start), F.lit(test_end)))
     fitted = fit_duration_medians(train, min_support)
@@ -101,6 +102,8 @@ def forecast_part_demand(demand: DataFrame, parts: DataFrame, history_end: dt.da
     demand = demand.join(parts.select("part_code"), "part_code", "left_semi")
     if history_end is not None:
         demand = demand.filter(F.col("month") <= F.lit(history_end))
+    # One row per part and month; written once because level and season both read it.
+    demand = demand.checkpoint()
     last = demand.agg(F.max("month")).first()[0]
     if last is None:
         return demand.select("part_code", "month", F.lit(None).cast("double").alias("forecast_quantity")).limit(0)
