@@ -29,7 +29,7 @@ def reject_duplicate_keys(df: DataFrame, key: Sequence[str], rule: str = "duplic
                           rule_col: str = "rule") -> DataFrame:
     """Among rows not yet rejected, every row whose key another such row shares is rejected."""
     key = list(key)
-    alive = F.col(rule_col).isNull() & F.lit(True)
+    alive = F.col(rule_col).isNull()
     for k in key:
         alive = alive & F.col(k).isNotNull()
     shared = (
@@ -76,8 +76,8 @@ def too_long_rules(spec: Table, columns: Sequence[str] | None = None) -> list[tu
     cols = [c for c in spec.string_columns if columns is None or c.name in columns]
     broken = None
     for c in cols:
-        test = F.char_length(F.col(c.name)) > F.lit(c.length)
-        broken = test if broken is None else (broken | F.coalesce(test, F.lit(False)))
+        test = F.coalesce(F.char_length(F.col(c.name)) > F.lit(c.length), F.lit(False))
+        broken = test if broken is None else (broken | test)
     return [("too_long", broken)] if broken is not None else []
 
 
