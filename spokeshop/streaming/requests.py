@@ -119,11 +119,22 @@ def _updated_lines(t: dict[str, DataFrame], judged: DataFrame) -> DataFrame:
     return upsert_accumulate(t["base_lines"], accepted, LINE_COLUMNS, "quantity")
 
 
+def _engine(name: str):
+    """``log``: micro-batches judged against an append-only log (fast per batch while the
+    log is small); ``state``: per-job state in the state store (per-batch work follows the
+    batch, not the history)."""
+    if name == "state":
+        from spokeshop.streaming import stateful
+
+        return stateful.apply_request_stream
+    return apply_request_stream
+
+
 def add_parts_stream(spark: SparkSession, path: str, out: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, engine: str = "log") -> DataFrame:
     """Repair lines after every streamed request; also writes them and the quarantine."""
     folder = out_folder(spark, "add_parts_stream", out)
-    t, judged = apply_request_stream(spark, path, folder, max_files_per_trigger)
+    t, judged = _engine(engine)(spark, path, folder, max_files_per_trigger)
     result = _result_folder(folder)
     lines = write(_updated_lines(t, judged), result, "repair_parts")
     write(judged.filter(F.col("status") == "rejected").drop("batch", "reset"), result, "quarantine")
@@ -131,10 +142,10 @@ def add_parts_stream(spark: SparkSession, path: str, out: str | None = None,
 
 
 def streaming_job_costs(spark: SparkSession, path: str, out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, engine: str = "log") -> DataFrame:
     """Cost of every job on the repair lines after every streamed request."""
     folder = out_folder(spark, "streaming_job_costs", out)
-    t, judged = apply_request_stream(spark, path, folder, max_files_per_trigger)
+    t, judged = _engine(engine)(spark, path, folder, max_files_per_trigger)
     costs = job_costs(t["repair_jobs"], _updated_lines(t, judged), t["parts"])
     return write(costs.select(*JOB_COLUMNS, "cost"), _result_folder(folder), "job_costs")
 

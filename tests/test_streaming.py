@@ -51,6 +51,13 @@ def test_add_parts_stream_matches_batch(spark, split_tables):
     assert len(os.listdir(f"{out}/log")) >= 5
 
 
+def test_state_engine_matches_batch(spark, split_tables):
+    out = tempfile.mkdtemp(prefix="spokeshop-out-")
+    streamed = requests.add_parts_stream(spark, split_tables, out=out, max_files_per_trigger=1, engine="state")
+    _, _, expected = _batch_lines(spark, split_tables)
+    assert spark_rows(streamed) == spark_rows(expected)
+
+
 def test_streaming_job_costs_match_batch(spark, split_tables):
     out = tempfile.mkdtemp(prefix="spokeshop-out-")
     streamed = requests.streaming_job_costs(spark, split_tables, out=out, max_files_per_trigger=2)
@@ -68,13 +75,15 @@ def test_out_of_order_batch_is_judged_again(spark, sf_small):
     # the second half of the seq range arrives first
     pq.write_table(table.slice(n // 2), f"{folder}/part_requests.parquet/part-0.parquet")
     pq.write_table(table.slice(0, n // 2), f"{folder}/part_requests.parquet/part-1.parquet")
-    out = tempfile.mkdtemp(prefix="spokeshop-out-")
-    streamed = requests.add_parts_stream(spark, folder, out=out, max_files_per_trigger=1)
     _, _, expected = _batch_lines(spark, folder)
-    assert spark_rows(streamed) == spark_rows(expected)
+    for engine in ("log", "state"):
+        out = tempfile.mkdtemp(prefix="spokeshop-out-")
+        streamed = requests.add_parts_stream(spark, folder, out=out, max_files_per_trigger=1, engine=engine)
+        assert spark_rows(streamed) == spark_rows(expected)
 
 
-def test_restart_resumes_without_double_counting(spark, sf_small):
+@pytest.mark.parametrize("engine", ["log", "state"])
+def test_restart_resumes_without_double_counting(spark, sf_small, engine):
     folder = tempfile.mkdtemp(prefix="spokeshop-stream-")
     for name in ["compatibility", "repair_jobs", "repair_parts", "parts"]:
         os.symlink(f"{sf_small}/{name}.parquet", f"{folder}/{name}.parquet")
@@ -83,12 +92,13 @@ def test_restart_resumes_without_double_counting(spark, sf_small):
     os.makedirs(f"{folder}/part_requests.parquet")
     pq.write_table(table.slice(0, n // 2), f"{folder}/part_requests.parquet/part-0.parquet")
     out = tempfile.mkdtemp(prefix="spokeshop-out-")
-    assert requests.streaming_job_costs(spark, folder, out=out).count() > 0
+    assert requests.streaming_job_costs(spark, folder, out=out, engine=engine).count() > 0
     pq.write_table(table.slice(n // 2), f"{folder}/part_requests.parquet/part-1.parquet")
-    resumed = spark_rows(requests.streaming_job_costs(spark, folder, out=out))
-    log = spark.read.parquet(f"{out}/log")
-    assert log.select("seq").distinct().count() == log.count()
-    assert sorted(r.batch for r in log.select("batch").distinct().collect()) == [0, 1]
+    resumed = spark_rows(requests.streaming_job_costs(spark, folder, out=out, engine=engine))
+    if engine == "log":
+        log = spark.read.parquet(f"{out}/log")
+        assert log.select("seq").distinct().count() == log.count()
+        assert sorted(r.batch for r in log.select("batch").distinct().collect()) == [0, 1]
     t, _, lines = _batch_lines(spark, folder)
     assert resumed == spark_rows(job_costs(t["repair_jobs"], lines, t["parts"]))
 
