@@ -79,3 +79,28 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         assert results["1"] == results["13"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10_000), st.integers(0, 200)), min_size=1, max_size=80, unique_by=lambda x: x[0]),
+       st.sampled_from([1, 3, 50]))
+def test_running_max_matches_brute_force(spark, rows, blocks):
+    from spokeshop.operators.ordered import running_max_before
+
+    df = spark.createDataFrame(rows, "seq long, v long")
+    got = {r.seq: r.prev for r in running_max_before(df, "seq", "v", "prev", blocks=blocks).collect()}
+    expected = {}
+    for seq, _ in rows:
+        earlier = [v for s, v in rows if s < seq]
+        expected[seq] = max(earlier) if earlier else None
+    assert got == expected
+
+
+def test_blocked_deletes_name_the_restricting_children(spark):
+    from spokeshop.operators.integrity import blocked_deletes
+    from tests.shop_fixture import part, state_a
+
+    t = state_a(spark)
+    keys = spark.createDataFrame([(part(1),), (part(11),)], "part_code string")
+    blocked = {(r.part_code, r.child_table) for r in blocked_deletes(t, "parts", keys).collect()}
+    assert blocked == {(part(1), "compatibility"), (part(1), "repair_parts")}
