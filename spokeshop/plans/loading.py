@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeshop.operators import loading
 from spokeshop.plans.outputs import out_folder, write
 from spokeshop.schema import SHOP_TABLES, TABLES, foreign_keys_of
-from spokeshop.sources import read_tables
+from spokeshop.sources import read_tables, write_tables
 
 
 def load_shop_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -20,8 +20,7 @@ def load_shop_tables(spark: SparkSession, path: str, out: str | None = None) ->
     folder = out_folder(spark, "load_shop_tables", out)
     raw = read_tables(spark, path, SHOP_TABLES)
     loaded, checked = loading.load_tables(raw, lambda df, name: write(df, f"{folder}/staging", name))
-    for name, df in loaded.items():
-        write(df, f"{folder}/tables", name)
+    write_tables(loaded, f"{folder}/tables")
     write(loading.quarantine(checked), folder, "quarantine")
     return write(loading.load_summary(raw, checked), folder, "summary")
 
