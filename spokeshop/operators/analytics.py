@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeshop.functions import canonical_text, email_domain, line_amount, phone_normal_form, to_cost
 from spokeshop.operators.jobs import JOB_COLUMNS, distinct_jobs, distinct_lines, job_costs
+from spokeshop.operators.ordered import month_index, neighbour_in_group
 
 DATA_START = dt.date(2019, 1, 1)
 DATA_END = dt.date(2025, 12, 31)
@@ -132,12 +133,18 @@ def city_repair_volume(repair_jobs: DataFrame, addresses: DataFrame, zip_codes:
 
 
 def repeat_repair_intervals(repair_jobs: DataFrame) -> DataFrame:
-    w = Window.partitionBy("customer_id", "bike_code").orderBy("start_date", "end_date")
+    """Days from the previous job's end to each repeat job's start on one customer's bike.
+
+    The previous job comes from a window split by start month, so a bike with a long
+    history is not one window partition.
+    """
+    jobs = distinct_jobs(repair_jobs)
     return (
-        distinct_jobs(repair_jobs)
-        .withColumn("prev_end", F.lag("end_date").over(w))
+        neighbour_in_group(jobs, ["customer_id", "bike_code"], ["start_date", "end_date"], "end_date",
+                           "prev_end", month_index("start_date"), step=-1)
         .filter(F.col("prev_end").isNotNull())
         .withColumn("gap_days", F.datediff("start_date", "prev_end"))
+        .select(*JOB_COLUMNS, "prev_end", "gap_days")
     )
 
 
@@ -180,8 +187,8 @@ def rework_rate(repair_jobs: DataFrame, bikes: DataFrame, window_days: int = 30)
     """
     jobs = distinct_jobs(repair_jobs)
     starts = jobs.select("customer_id", "bike_code", "start_date").distinct()
-    w = Window.partitionBy("customer_id", "bike_code").orderBy("start_date")
-    nxt = starts.withColumn("next_start", F.lead("start_date").over(w))
+    nxt = neighbour_in_group(starts, ["customer_id", "bike_code"], ["start_date"], "start_date",
+                             "next_start", month_index("start_date"), step=1)
     flagged = jobs.join(nxt, ["customer_id", "bike_code", "start_date"]).withColumn(
         "reworked",
         F.coalesce(F.col("next_start") <= F.date_add("end_date", window_days), F.lit(False)),

@@ -48,3 +48,38 @@ def late_requests(part_requests: DataFrame, max_lag_seconds: int = 3600,
         .filter(F.col("_lag_us") > F.lit(max_lag_seconds * 1_000_000))
         .select("seq", "requested_at", F.floor(F.col("_lag_us") / 1_000_000).cast("long").alias("lag_seconds"))
     )
+
+
+def neighbour_in_group(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                       bucket: F.Column, step: int = -1) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (``step=-1``) or next (``step=1``) row within
+    ``group`` in ``order``; NULL at the group's edge.
+
+    Rows of a group are split by ``bucket``, which must not decrease along ``order`` (such as
+    the month of a start date), so one customer's bike with a huge history is spread over
+    many window partitions. The row across a bucket edge comes from a window over one
+    summary row per (group, bucket). ``order`` columns must be non-NULL and unique per group.
+    """
+    b = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    edge = F.max if step < 0 else F.min
+    shift = F.lag if step < 0 else F.lead
+    keyed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
+    summary = b.groupBy(*group, "_bucket").agg(edge(keyed).alias("_edge"))
+    across = Window.partitionBy(*group).orderBy("_bucket")
+    carried = summary.select(*group, "_bucket", shift(F.col("_edge._v")).over(across).alias("_carry"))
+    position = F.row_number().over(inside)
+    at_edge = position == 1 if step < 0 else position == F.count(F.lit(1)).over(
+        inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        b.withColumn("_near", shift(value).over(inside))
+        .withColumn("_at_edge", at_edge)
+        .join(carried, [*group, "_bucket"])
+        .withColumn(out, F.when(F.col("_at_edge"), F.col("_carry")).otherwise(F.col("_near")))
+        .drop("_bucket", "_near", "_at_edge", "_carry")
+    )
+
+
+def month_index(c: str) -> F.Column:
+    """Months since 1970-01 of a date column: a bucket that grows with the date."""
+    return (F.year(c) - 1970) * 12 + F.month(c)

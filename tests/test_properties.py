@@ -104,3 +104,22 @@ def test_blocked_deletes_name_the_restricting_children(spark):
     keys = spark.createDataFrame([(part(1),), (part(11),)], "part_code string")
     blocked = {(r.part_code, r.child_table) for r in blocked_deletes(t, "parts", keys).collect()}
     assert blocked == {(part(1), "compatibility"), (part(1), "repair_parts")}
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 400)), min_size=1, max_size=60, unique=True))
+def test_neighbours_across_month_buckets(spark, rows):
+    from spokeshop.operators.ordered import month_index, neighbour_in_group
+
+    start = dt.date(2024, 1, 1)
+    data = [(f"G{g}", start + dt.timedelta(days=d)) for g, d in rows]
+    df = spark.createDataFrame(data, "g string, day date")
+    prev = neighbour_in_group(df, ["g"], ["day"], "day", "prev", month_index("day"), step=-1)
+    nxt = neighbour_in_group(df, ["g"], ["day"], "day", "next", month_index("day"), step=1)
+    got_prev = {(r.g, r.day): r.prev for r in prev.collect()}
+    got_next = {(r.g, r.day): r.next for r in nxt.collect()}
+    for g, day in data:
+        days = sorted(d for h, d in data if h == g)
+        i = days.index(day)
+        assert got_prev[(g, day)] == (days[i - 1] if i > 0 else None)
+        assert got_next[(g, day)] == (days[i + 1] if i + 1 < len(days) else None)
