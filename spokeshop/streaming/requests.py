@@ -2,8 +2,8 @@
 
 Every micro-batch is judged against the repair lines plus everything accepted before it
 and written to an append-only request log, one folder per batch id. The log is the state:
-requests already in it are skipped (redelivery), a replayed batch overwrites its own
-folder (restart), and the current lines are the base lines plus the accepted quantities
+requests already in it are skipped (redelivery), a replayed batch writes a second,
+identical attempt of which readers keep one (restart), and the current lines are the base lines plus the accepted quantities
 in the log. If a batch ever holds a seq below one already applied, every request received
 so far is judged again from the base tables, so the result never depends on where
 micro-batches start and end.
@@ -22,7 +22,14 @@ from spokeshop.operators.jobs import JOB_COLUMNS, LINE_COLUMNS, job_costs, merge
 from spokeshop.plans.outputs import out_folder, write
 from spokeshop.schema import PART_REQUESTS
 from spokeshop.sources import read_tables
-from spokeshop.streaming.sources import exists, list_children, run_until_caught_up, stream_table, write_batch
+from spokeshop.streaming.sources import (
+    exists,
+    list_children,
+    read_batches,
+    run_until_caught_up,
+    stream_table,
+    write_batch,
+)
 
 CATALOG = ["compatibility", "repair_jobs", "repair_parts", "parts"]
 REQUEST_COLUMNS = PART_REQUESTS.names
@@ -32,7 +39,7 @@ def _current_log(spark: SparkSession, log_dir: str, before: int | None = None) -
     """Log rows since the latest re-judging, optionally only of batches before ``before``."""
     if not exists(spark, log_dir):
         return None
-    log = spark.read.parquet(log_dir)
+    log = read_batches(spark, log_dir)
     if before is not None:
         log = log.filter(F.col("batch") < before)
     reset = log.filter("reset").agg(F.max("batch")).first()[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +66,23 @@ def run_until_caught_up(stream: DataFrame, process, checkpoint: str, output_mode
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<folder>/batch=<id>``; a replay overwrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    """Write one micro-batch's rows to a new folder ``<folder>/batch=<id>/attempt=<uuid>``.
+
+    A batch replayed after a failure writes another attempt instead of replacing the
+    first; ``read_batches`` keeps one attempt per batch.
+    """
+    df.write.parquet(f"{folder}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written by ``write_batch``, from one attempt per batch (replays are identical)."""
+    rows = spark.read.parquet(folder)
+    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(spark: SparkSession, folder: str, key: list[str], columns: list[str]) -> DataFrame:
     """Merge update-mode micro-batches: for each key, the values from its latest batch."""
-    updates = spark.read.parquet(folder)
+    updates = read_batches(spark, folder)
     latest = updates.groupBy(*key).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns])

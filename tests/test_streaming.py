@@ -16,6 +16,7 @@ from spokeshop.operators import rules
 from spokeshop.operators.jobs import job_costs
 from spokeshop.sources import read_tables
 from spokeshop.streaming import requests, views
+from spokeshop.streaming.sources import read_batches
 from tests.compare import spark_rows
 
 
@@ -96,7 +97,7 @@ def test_restart_resumes_without_double_counting(spark, sf_small, engine):
     pq.write_table(table.slice(n // 2), f"{folder}/part_requests.parquet/part-1.parquet")
     resumed = spark_rows(requests.streaming_job_costs(spark, folder, out=out, engine=engine))
     if engine == "log":
-        log = spark.read.parquet(f"{out}/log")
+        log = read_batches(spark, f"{out}/log")
         assert log.select("seq").distinct().count() == log.count()
         assert sorted(r.batch for r in log.select("batch").distinct().collect()) == [0, 1]
     t, _, lines = _batch_lines(spark, folder)
