@@ -93,19 +93,19 @@ def test_families_match_union_find(spark, name):
     assert got == _union_find_families(bikes, parts, edges)
 
 
-def test_families_on_a_chain(spark):
+@pytest.mark.parametrize("n", [12, 100])
+def test_families_on_a_chain(spark, n):
     # bikes linked only through a chain of parts need several rounds
-    n = 12
-    bikes = spark.createDataFrame([(f"B{i:02d}",) for i in range(n)], "bike_code string")
-    parts = spark.createDataFrame([(f"P{i:02d}",) for i in range(n)], "part_code string")
+    bikes = spark.createDataFrame([(f"B{i:03d}",) for i in range(n)], "bike_code string")
+    parts = spark.createDataFrame([(f"P{i:03d}",) for i in range(n)], "part_code string")
     edges = spark.createDataFrame(
-        [(f"B{i:02d}", f"P{i:02d}") for i in range(n)] + [(f"B{i + 1:02d}", f"P{i:02d}") for i in range(n - 1) if i != 5],
+        [(f"B{i:03d}", f"P{i:03d}") for i in range(n)] + [(f"B{i + 1:03d}", f"P{i:03d}") for i in range(n - 1) if i != 5],
         "bike_code string, part_code string",
     )
     from spokeshop.operators.families import bike_families
 
     got = {r.bike_code: r.family for r in bike_families(bikes, parts, edges).collect()}
-    assert got == {f"B{i:02d}": ("B00" if i <= 5 else "B06") for i in range(n)}
+    assert got == {f"B{i:03d}": ("B000" if i <= 5 else "B006") for i in range(n)}
 
 
 @pytest.mark.parametrize("name", FOLDERS)
