@@ -11,6 +11,8 @@ from spokeshop.functions.columns import (
     to_cost,
     trim_space,
     valid_personal_id,
+    wall_clock_instant,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -24,4 +26,6 @@ __all__ = [
     "to_cost",
     "trim_space",
     "valid_personal_id",
+    "wall_clock_instant",
+    "wall_clock_micros",
 ]

@@ -84,3 +84,15 @@ def key_text(*cols: Column | str, types: dict[str, T.DataType] | None = None) ->
             col = F.date_format(col, "yyyy-MM-dd")
         parts.append(col.cast("string"))
     return F.concat_ws("|", *parts)
+
+
+def wall_clock_instant(c: Column | str) -> Column:
+    """A timestamp without time zone read as UTC: an instant that no session zone shifts."""
+    c = _col(c)
+    seconds = F.extract(F.lit("SECOND"), c)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
+
+
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone."""
+    return F.unix_micros(wall_clock_instant(c))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeshop.functions import wall_clock_micros
+
 DEFAULT_BLOCKS = 4096
 
 
@@ -42,7 +44,7 @@ def late_requests(part_requests: DataFrame, max_lag_seconds: int = 3600,
     """Requests stamped more than ``max_lag_seconds`` before the latest earlier request."""
     reqs = part_requests.dropDuplicates(["seq"]).select("seq", "requested_at")
     with_prev = running_max_before(reqs, "seq", "requested_at", "latest_before", blocks)
-    lag_us = F.expr("timestampdiff(MICROSECOND, requested_at, latest_before)")
+    lag_us = wall_clock_micros("latest_before") - wall_clock_micros("requested_at")
     return (
         with_prev.withColumn("_lag_us", lag_us)
         .filter(F.col("_lag_us") > F.lit(max_lag_seconds * 1_000_000))

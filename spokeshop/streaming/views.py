@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeshop.functions import wall_clock_instant
 from spokeshop.operators.jobs import JOB_COLUMNS
 from spokeshop.plans.outputs import out_folder
 from spokeshop.streaming.sources import latest_per_key, run_until_caught_up, stream_table, write_batch
@@ -35,14 +36,21 @@ def request_hourly_counts(spark: SparkSession, path: str, out: str | None = None
     """
     folder = out_folder(spark, "request_hourly_counts", out)
     reqs = stream_table(spark, path, "part_requests", max_files_per_trigger).select("seq", "requested_at", "quantity")
+    c = F.col("requested_at")
+    # The hour from the wall-clock fields, so no session time zone can move it.
+    hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)).alias("hour")
     if late_delay:
-        reqs = reqs.withWatermark("requested_at", late_delay).dropDuplicatesWithinWatermark(["seq"])
+        # Watermarks need an instant; read the wall-clock time as UTC, whatever the session zone.
+        reqs = (reqs.withColumn("_event", wall_clock_instant(c)).withWatermark("_event", late_delay)
+                .dropDuplicatesWithinWatermark(["seq"]))
+        keys = [F.window("_event", "1 hour").alias("_w"), hour]
     else:
         reqs = reqs.dropDuplicates(["seq"])
-    hourly = reqs.groupBy(F.window("requested_at", "1 hour").alias("w")).agg(
+        keys = [hour]
+    hourly = reqs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("units"),
-    ).select(F.col("w.start").alias("hour"), "requests", "units")
+    ).select("hour", "requests", "units")
     run_until_caught_up(hourly, lambda df, bid: write_batch(df, f"{folder}/updates", bid), f"{folder}/checkpoint")
     return latest_per_key(spark, f"{folder}/updates", ["hour"], ["requests", "units"])
 

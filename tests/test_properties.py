@@ -123,3 +123,18 @@ def test_neighbours_across_month_buckets(spark, rows):
         i = days.index(day)
         assert got_prev[(g, day)] == (days[i - 1] if i > 0 else None)
         assert got_next[(g, day)] == (days[i + 1] if i + 1 < len(days) else None)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from spokeshop.plans import insights, rules as rule_jobs
+
+    jobs_ = [insights.late_request_quarantine, rule_jobs.request_outcome_summary]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for zone in ("UTC", "Europe/Copenhagen", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [spark_rows(j(spark, odd_dir)) for j in jobs_]
+        assert results["UTC"] == results["Europe/Copenhagen"] == results["America/New_York"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
