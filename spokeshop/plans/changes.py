@@ -18,11 +18,23 @@ from spokeshop.schema import TABLES
 from spokeshop.sources import read_table, read_tables
 
 
+class RejectedRows(ValueError):
+    """Raised by a strict change when some rows break a rule; nothing has been written."""
+
+
+def refuse_if_any(report: DataFrame, refused: F.Column, strict: bool) -> None:
+    """With ``strict``, raise before anything is written when any row is refused."""
+    if strict and report.filter(refused).limit(1).count() > 0:
+        raise RejectedRows("some rows break a rule; nothing was written")
+
+
 def insert_customers(spark: SparkSession, rows: DataFrame, existing: DataFrame | None = None,
-                     out: str | None = None) -> DataFrame:
+                     out: str | None = None, strict: bool = False) -> DataFrame:
     """Insert positional (customer_id, email) rows; write the new table and the quarantine."""
+    planned = changes.insert_positional(rows, existing)
+    refuse_if_any(planned, F.col("status") == "rejected", strict)
     folder = out_folder(spark, "insert_customers", out)
-    report = write(changes.insert_positional(rows, existing), folder, "report")
+    report = write(planned, folder, "report")
     inserted = report.filter(F.col("status") == "inserted").select(*TABLES["customers"].names)
     if existing is not None:
         inserted = existing.select(*TABLES["customers"].names).unionByName(inserted)
@@ -32,10 +44,12 @@ def insert_customers(spark: SparkSession, rows: DataFrame, existing: DataFrame |
 
 
 def append_jobs(spark: SparkSession, batch: DataFrame, existing: DataFrame, customers: DataFrame,
-                bikes: DataFrame, out: str | None = None) -> DataFrame:
+                bikes: DataFrame, out: str | None = None, strict: bool = False) -> DataFrame:
     """Append repair jobs by column name; write the extended table and the quarantine."""
+    planned = changes.insert_named(batch, existing, customers, bikes)
+    refuse_if_any(planned, F.col("status") == "rejected", strict)
     folder = out_folder(spark, "append_jobs", out)
-    report = write(changes.insert_named(batch, existing, customers, bikes), folder, "report")
+    report = write(planned, folder, "report")
     names = TABLES["repair_jobs"].names
     inserted = report.filter(F.col("status") == "inserted").select(*names)
     write(existing.select(*names).unionByName(inserted), folder, "repair_jobs")
@@ -57,19 +71,23 @@ def update_columns(spark: SparkSession, path: str, out: str | None = None) -> Da
     return write(changes.respecify_hybrids(read_table(spark, path, "bikes")), folder, "bikes")
 
 
-def update_key_column(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def update_key_column(spark: SparkSession, path: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Rewrite phone numbers to their plain form unless that collides with another row's key."""
+    planned = changes.tidy_phone_numbers(read_table(spark, path, "phone_numbers"))
+    refuse_if_any(planned, F.col("status") == "refused", strict)
     folder = out_folder(spark, "update_key_column", out)
-    report = write(changes.tidy_phone_numbers(read_table(spark, path, "phone_numbers")), folder, "report")
+    report = write(planned, folder, "report")
     write(report.select("customer_id", "phone_number"), folder, "phone_numbers")
     return report
 
 
-def update_foreign_key(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def update_foreign_key(spark: SparkSession, path: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Tidy address countries, refusing moves to an unknown (zip code, country) pair."""
-    folder = out_folder(spark, "update_foreign_key", out)
     t = read_tables(spark, path, ["addresses", "zip_codes"])
-    result = write(changes.tidy_address_countries(t["addresses"], t["zip_codes"]), folder, "result")
+    planned = changes.tidy_address_countries(t["addresses"], t["zip_codes"])
+    refuse_if_any(planned, F.col("status") == "refused", strict)
+    folder = out_folder(spark, "update_foreign_key", out)
+    result = write(planned, folder, "result")
     write(result.select(*TABLES["addresses"].names), folder, "addresses")
     write(result.filter(F.col("status") == "refused"), folder, "refused")
     return result.select("customer_id", "zip_code", "country", "status")

@@ -217,3 +217,18 @@ def test_state_a_is_clean(spark):
     assert all(r.too_long == 0 for r in integrity.check_column_types(t).collect())
     assert integrity.check_primary_key(t).count() == 0
     assert all(r.orphan_rows == 0 for r in integrity.check_foreign_key(t).collect())
+
+
+def test_strict_changes_write_nothing_when_a_row_is_refused(spark, tmp_path):
+    import pytest
+
+    from spokeshop.plans.changes import RejectedRows, insert_customers
+
+    # made-up personal IDs for the test; the second is malformed
+    rows = spark.createDataFrame([("010101-0001", "a@example.com"), ("0101010002", "b@example.com")], "a string, b string")
+    out = str(tmp_path / "strict")
+    with pytest.raises(RejectedRows):
+        insert_customers(spark, rows, out=out, strict=True)
+    assert not (tmp_path / "strict").exists()
+    report = insert_customers(spark, rows, out=str(tmp_path / "lenient"))
+    assert sorted(r.status for r in report.collect()) == ["inserted", "rejected"]
