@@ -5,3 +5,13 @@ def test_cli_lists_every_job():
     names = jobs()
     assert {"most_repaired_per_type", "add_parts", "load_shop_tables", "add_parts_stream"} <= set(names)
     assert "apply_request_stream" not in names
+
+
+def test_cli_runs_a_job(spark, sf_small, tmp_path):
+    from spokeshop.__main__ import main
+
+    out = str(tmp_path / "result")
+    main(["most_repaired_per_type", sf_small, out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["bike_type", "bike_code", "manufacturer_id"]
+    assert written.count() > 0
