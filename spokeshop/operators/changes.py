@@ -54,11 +54,16 @@ def reject_existing_keys(df: DataFrame, existing: DataFrame, key: Sequence[str],
 
 
 def reject_orphans(df: DataFrame, parent: DataFrame, columns: Sequence[str], parent_columns: Sequence[str] | None = None,
-                   rule: str = "foreign_key", rule_col: str = "rule") -> DataFrame:
-    """Reject rows whose non-NULL reference finds no parent row."""
+                   rule: str = "foreign_key", rule_col: str = "rule", parent_unique: bool = False) -> DataFrame:
+    """Reject rows whose non-NULL reference finds no parent row.
+
+    ``parent_unique`` says the parent's key values are already unique (a loaded table),
+    which saves deduplicating them before the join.
+    """
     columns = list(columns)
     pcols = list(parent_columns or columns)
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(pcols, columns)]).distinct().withColumn("_found", F.lit(True))
+    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(pcols, columns)])
+    keys = (keys if parent_unique else keys.distinct()).withColumn("_found", F.lit(True))
     any_null = None
     for c in columns:
         any_null = F.col(c).isNull() if any_null is None else (any_null | F.col(c).isNull())

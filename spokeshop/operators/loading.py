@@ -34,7 +34,8 @@ def check_table(rows: DataFrame, name: str, loaded: Mapping[str, DataFrame]) ->
     ruled = reject_duplicate_keys(ruled, spec.key)
     for fk in foreign_keys_of(name):
         if fk.parent in loaded:
-            ruled = reject_orphans(ruled, loaded[fk.parent], fk.columns)
+            # A loaded parent holds each key once, since duplicate keys were rejected.
+            ruled = reject_orphans(ruled, loaded[fk.parent], fk.columns, parent_unique=True)
     return ruled
 
 
