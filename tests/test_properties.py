@@ -138,3 +138,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
         assert results["UTC"] == results["Europe/Copenhagen"] == results["America/New_York"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_add_parts_judges_every_request_once_and_conserves_quantity(spark, odd_dir):
+    from spokeshop.operators.jobs import merged_lines
+    from spokeshop.sources import read_tables
+
+    t = read_tables(spark, odd_dir, ["part_requests", "compatibility", "repair_jobs", "repair_parts", "parts"])
+    judged = rules.classify_requests(t["part_requests"], t["compatibility"], t["repair_jobs"], t["repair_parts"], t["parts"])
+    outcome = rules.add_parts_outcome(judged)
+    assert outcome.count() == outcome.select("seq").distinct().count() == t["part_requests"].select("seq").distinct().count()
+    assert outcome.filter((F.col("status") == "accepted") != F.col("rule").isNull()).count() == 0
+    lines = rules.apply_accepted(t["repair_parts"], judged)
+    accepted = judged.filter(F.col("status") == "accepted").agg(F.sum("quantity")).first()[0] or 0
+    before = merged_lines(t["repair_parts"]).agg(F.sum("quantity")).first()[0] or 0
+    assert lines.agg(F.sum("quantity")).first()[0] == before + accepted
