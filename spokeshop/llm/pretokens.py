@@ -34,6 +34,11 @@ def ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
+@lru_cache(maxsize=2)
+def token_table(vocabulary: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks(vocabulary).items()}
+
+
 @lru_cache(maxsize=2)
 def text_encoding(vocabulary: bytes) -> tiktoken.Encoding:
     """Encodes whole texts."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +13,22 @@ from spokeshop.llm.pretokens import read_vocabulary
 from spokeshop.llm.tables import read_documents, table_path
 
 
-def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        ids, decoded = b.column("ids"), b.column("decoded")
-        yield pa.record_batch({
-            "doc_id": b.column("doc_id"),
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids again, and give the digests of both."""
+    vocabulary = read_vocabulary()
+    decode = bpe.decoder(vocabulary)
+
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, decoded = batch.column("ids"), decode(batch).column("decoded")
+        return pa.record_batch({
+            "doc_id": batch.column("doc_id"),
             "n_tokens": pa.array([len(x.values) for x in ids], pa.int64()),
             "ids_sha256": [hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids],
             "decoded_sha256": [hashlib.sha256(x.as_buffer()).hexdigest() for x in decoded],
         })
 
-
-def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document, decode the ids again, and give the digests of both."""
-    vocabulary = read_vocabulary()
-    decoded = bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary), vocabulary)
-    return decoded.mapInArrow(_id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return bpe.encode(read_documents(spark, folder), vocabulary,
+                      finish=(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
