@@ -191,6 +191,15 @@ def _mark_bucket(length: int):
     return run
 
 
+# Sorted spans with touching ones joined: done holds the finished ones, open the one still growing.
+_MERGED = """
+    aggregate(spans, struct(slice(spans, 1, 0) as done, spans[0] as open),
+              (a, s) -> if(s.from <= a.open.to,
+                           struct(a.done as done, struct(a.open.from as from, greatest(a.open.to, s.to) as to) as open),
+                           struct(concat(a.done, array(a.open)) as done, s as open)),
+              a -> concat(a.done, array(a.open)))"""
+
+
 def _with_small(rows: DataFrame, keyed: DataFrame, how: str, broadcast_rows: int) -> DataFrame:
     """Join texts to a staged table by text, without moving the texts if that table is small."""
     small = keyed.count() <= broadcast_rows
@@ -200,7 +209,7 @@ def _with_small(rows: DataFrame, keyed: DataFrame, how: str, broadcast_rows: int
 def repeated_spans(texts: DataFrame, length: int = 200, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """For rows (text_id, n_bytes, text), the ranges of every text's bytes that occur again.
 
-    Returns text_id, n_bytes and ``spans`` (array of from, to; unmerged) for texts that have any.
+    Returns text_id, n_bytes and ``spans`` (array of from, to, in order) for texts that have any.
     """
     anchors = staged(texts.mapInArrow(_anchor_rows(length), "lead long, around long, text_id long, n_bytes int, at int"), "repeats")
     repeated = anchors.groupBy("lead").count().filter("count > 1").select("lead")
@@ -228,7 +237,8 @@ def repeated_spans(texts: DataFrame, length: int = 200, broadcast_rows: int = BR
         F.least(F.col("at") + F.coalesce("to", F.lit(length)), F.col("n_bytes")).alias("to"))
     return staged(
         hits.join(settled.unionByName(marked), ["lead", "around"])
-        .groupBy("text_id", "n_bytes").agg(F.collect_set(span).alias("spans")), "repeats")
+        .groupBy("text_id", "n_bytes").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        .withColumn("spans", F.expr(_MERGED)), "repeats")
 
 
 def _remove(key: pa.Field):
