@@ -15,11 +15,11 @@ OVERLAP_BUCKET_DAYS = 30
 def participation_audit(manufacturers: DataFrame, bikes: DataFrame, parts: DataFrame,
                         repair_jobs: DataFrame) -> DataFrame:
     """Makers with no bike and no part, and bikes with no repair job."""
-    makers_used = bikes.select("manufacturer_id").unionByName(parts.select("manufacturer_id"))
+    makers_used = bikes.select("manufacturer_id").unionByName(parts.select("manufacturer_id")).distinct()
     idle_makers = manufacturers.join(makers_used, "manufacturer_id", "left_anti").select(
         F.lit("manufacturer_without_products").alias("kind"), F.col("manufacturer_id").alias("key_value")
     )
-    idle_bikes = bikes.join(repair_jobs.select("bike_code"), "bike_code", "left_anti").select(
+    idle_bikes = bikes.join(repair_jobs.select("bike_code").distinct(), "bike_code", "left_anti").select(
         F.lit("bike_without_repairs").alias("kind"), F.col("bike_code").alias("key_value")
     )
     return idle_makers.unionByName(idle_bikes)

@@ -32,7 +32,7 @@ def repeat_customers(repair_jobs: DataFrame) -> DataFrame:
 
 def unused_parts(parts: DataFrame, repair_parts: DataFrame) -> DataFrame:
     """Catalog parts that appear on no repair line."""
-    return parts.join(repair_parts.select("part_code"), "part_code", "left_anti").select(
+    return parts.join(repair_parts.select("part_code").distinct(), "part_code", "left_anti").select(
         "part_code", "manufacturer_id"
     )
 

@@ -80,23 +80,11 @@ _JOBS = """(SELECT DISTINCT customer_id, bike_code, start_date, end_date FROM re
    WHERE customer_id IS NOT NULL AND bike_code IS NOT NULL
      AND start_date IS NOT NULL AND end_date IS NOT NULL)"""
 
-REPEAT_CUSTOMERS_SQL = f"""
-SELECT DISTINCT customer_id FROM {_JOBS} j
-GROUP BY customer_id, bike_code HAVING COUNT(*) > 1
-"""
-
 UNUSED_PARTS_SQL = """
 SELECT p.part_code, p.manufacturer_id FROM parts p
 WHERE NOT EXISTS (SELECT 1 FROM repair_parts r WHERE r.part_code = p.part_code)
 """
 
-PART_USAGE_SQL = """
-SELECT r.part_code, p.manufacturer_id, SUM(r.quantity)::BIGINT AS total_quantity
-FROM (SELECT DISTINCT * FROM repair_parts) r JOIN parts p ON r.part_code = p.part_code
-WHERE r.start_date >= DATE '2024-01-01' AND r.start_date <= DATE '2024-12-31'
-GROUP BY r.part_code, p.manufacturer_id
-"""
-
 REPAIR_COUNTS_SQL = f"""
 SELECT bike_code, COUNT(*)::BIGINT AS repairs FROM {_JOBS} j GROUP BY bike_code
 """
@@ -127,15 +115,6 @@ bc AS (SELECT b.bike_type, b.bike_code, b.manufacturer_id, c.repairs,
 SELECT bike_type, bike_code, manufacturer_id FROM bc WHERE rn = 1 ORDER BY bike_type
 """
 
-OWN_BRAND_BIKES_SQL = """
-SELECT b.bike_code, b.manufacturer_id
-FROM compatibility c JOIN bikes b ON c.bike_code = b.bike_code
-JOIN parts p ON c.part_code = p.part_code
-WHERE p.manufacturer_id IS NOT NULL AND b.manufacturer_id IS NOT NULL
-GROUP BY b.bike_code, b.manufacturer_id
-HAVING COUNT(DISTINCT p.manufacturer_id) = 1 AND MIN(p.manufacturer_id) = b.manufacturer_id
-"""
-
 JOB_COSTS_SQL = f"""
 SELECT j.customer_id, j.bike_code, j.start_date, j.end_date,
        CAST(COALESCE((SELECT SUM(p.unit_price::BIGINT * r.quantity)

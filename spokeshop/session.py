@@ -35,8 +35,8 @@ def build_session(master: str | None = None, app_name: str = "spokeshop",
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    On a local master with no folder configured, a fresh one is made and set, so tests and
-    single-machine runs work; on a cluster the setting is required.
+    In a single process (master ``local``) with no folder configured, a fresh one is made and
+    set; on any cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="spokeshop-checkpoints-"))
         return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
