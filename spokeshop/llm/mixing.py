@@ -105,7 +105,8 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, str], tokens: str, we
         .select(*(F.col(f"r.{n}") for n in names), "_order", "r._rest",
                 (F.col("_before") + F.sum("_tokens").over(by_order)).alias("_used"), F.col("r._span").alias("_span"))
         .groupBy(*names, "_span").agg(F.max(F.when(F.col("_used") <= F.col("_rest"), F.col("_order"))).alias("_last"))
-        .select(*names, F.coalesce("_last", F.shiftleft("_span", 64 - RANGE_BITS) - 1).alias("_last"))
+        .select(*names, F.coalesce(
+            "_last", F.when(F.col("_span") > -(1 << RANGE_BITS - 1), F.shiftleft("_span", 64 - RANGE_BITS) - 1)).alias("_last"))
     )
     limits = staged(
         plan.alias("r").join(ends.alias("p"), same_leaf, "left").select(*(f"r.{n}" for n in names), "_full", "_last"), "mixing")
