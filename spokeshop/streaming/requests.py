@@ -24,6 +24,7 @@ from spokeshop.schema import PART_REQUESTS
 from spokeshop.sources import read_tables
 from spokeshop.streaming.sources import (
     exists,
+    finished_attempts,
     list_children,
     read_batches,
     run_until_caught_up,
@@ -37,7 +38,7 @@ REQUEST_COLUMNS = PART_REQUESTS.names
 
 def _current_log(spark: SparkSession, log_dir: str, before: int | None = None) -> DataFrame | None:
     """Log rows since the latest re-judging, optionally only of batches before ``before``."""
-    if not exists(spark, log_dir):
+    if not finished_attempts(spark, log_dir):
         return None
     log = read_batches(spark, log_dir)
     if before is not None:

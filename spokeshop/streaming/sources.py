@@ -69,16 +69,26 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to a new folder ``<folder>/batch=<id>/attempt=<uuid>``.
 
     A batch replayed after a failure writes another attempt instead of replacing the
-    first; ``read_batches`` keeps one attempt per batch.
+    first; ``read_batches`` keeps one finished attempt per batch.
     """
     df.write.parquet(f"{folder}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows written by ``write_batch``, from one attempt per batch (replays are identical)."""
-    rows = spark.read.parquet(folder)
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+    """Rows written by ``write_batch``, from one finished attempt per batch (replays are identical).
+
+    An attempt that was stopped while writing has no ``_SUCCESS`` file and is never read.
+    """
+    return spark.read.option("basePath", folder).parquet(*finished_attempts(spark, folder)).drop("attempt")
+
+
+def finished_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """The folder of one finished attempt of every batch that has one."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    attempts = sorted(status.getPath().getParent().toString() for status in found)
+    return list({attempt.rpartition("/")[0]: attempt for attempt in attempts}.values())
 
 
 def latest_per_key(spark: SparkSession, folder: str, key: list[str], columns: list[str]) -> DataFrame:

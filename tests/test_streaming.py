@@ -136,3 +136,19 @@ def test_hourly_counts_with_a_watermark(spark, split_tables, sf_small):
         F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("units")
     )
     assert spark_rows(streamed) == spark_rows(expected.select("hour", "requests", "units"))
+
+
+def test_unfinished_attempts_are_never_read(spark, tmp_path):
+    from spokeshop.streaming.sources import finished_attempts, read_batches, write_batch
+
+    folder = str(tmp_path / "log")
+    assert finished_attempts(spark, folder) == []
+    # A stopped write, made up for the test: rows but no _SUCCESS file, and a name that sorts first.
+    stopped = tmp_path / "log" / "batch=0" / "attempt=0"
+    spark.range(10).write.parquet(str(stopped))
+    (stopped / "_SUCCESS").unlink()
+    assert finished_attempts(spark, folder) == []
+    for _ in range(2):
+        write_batch(spark.range(100), folder, 0)
+    write_batch(spark.range(5), folder, 1)
+    assert {r.batch: r["count"] for r in read_batches(spark, folder).groupBy("batch").count().collect()} == {0: 100, 1: 5}
