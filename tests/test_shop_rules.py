@@ -16,29 +16,28 @@ def _set(df, *cols):
 
 def test_reports_on_state_a(spark):
     t = state_a(spark)
-    assert _set(reports.repeat_customers(t["repair_jobs"]), "customer_id") == {cid(1), cid(2)}
-    assert _set(reports.unused_parts(t["parts"], t["repair_parts"]), "part_code") == {part(11)}
+    assert _set(reports.repeat_customers(t["repair_jobs"]), "customer_id") == {cid(1)}
+    assert _set(reports.unused_parts(t["parts"], t["repair_parts"]), "part_code") == {part(4), part(10), part(11)}
     usage = _set(reports.part_usage(t["repair_parts"], t["parts"]), "part_code", "total_quantity")
-    assert usage == {(part(1), 2), (part(4), 1), (part(10), 1)}
+    assert usage == {(part(1), 2), (part(6), 1), (part(8), 1)}
     counts = dict(_set(reports.repair_counts(t["repair_jobs"]), "bike_code", "repairs"))
-    assert counts[bike(1)] == 2 and counts[bike(2)] == 3 and sum(counts.values()) == 13
+    assert counts[bike(1)] == 2 and counts[bike(6)] == 1 and sum(counts.values()) == 8
     maxima = dict(_set(reports.max_repairs_per_type(t["repair_jobs"], t["bikes"]), "bike_type", "max_repairs"))
-    assert maxima == {"Mountain": 3, "Road": 2, "Hybrid": 1, "Electric": 1, "Touring": 1, "BMX": 1}
+    assert maxima == {"Cargo": 2, "Folding": 1, "Kids": 1, "Racing": 1}
     best = reports.most_repaired_per_type(t["repair_jobs"], t["bikes"]).collect()
     assert [(r.bike_type, r.bike_code) for r in best] == [
-        ("BMX", bike(7)), ("Electric", bike(4)), ("Hybrid", bike(3)),
-        ("Mountain", bike(2)), ("Road", bike(1)), ("Touring", bike(6)),
+        ("Cargo", bike(1)), ("Folding", bike(3)), ("Kids", bike(5)), ("Racing", bike(6)),
     ]
     ranked = _set(reports.ranked_top_bikes(t["repair_jobs"], t["bikes"]), "bike_code", "tie_rank")
-    assert (bike(9), 2) in ranked and (bike(8), 2) in ranked and len(ranked) == 8
-    assert _set(reports.own_brand_bikes(t["compatibility"], t["bikes"], t["parts"]), "bike_code") == {bike(9)}
+    assert (bike(2), 2) in ranked and (bike(4), 2) in ranked and len(ranked) == 6
+    assert _set(reports.own_brand_bikes(t["compatibility"], t["bikes"], t["parts"]), "bike_code") == {bike(1), bike(3), bike(5), bike(6)}
 
 
 def test_job_costs_on_state_a(spark):
     t = state_a(spark)
     got = {tuple(r[c] for c in JOB_KEY): r.cost for r in jobs.job_costs(t["repair_jobs"], t["repair_parts"], t["parts"]).collect()}
     assert got == {job_key(j): Decimal(c).quantize(Decimal("0.01")) for j, c in EXPECTED_COST.items()}
-    assert sum(got.values()) == Decimal("3280.00")
+    assert sum(got.values()) == Decimal("1710.00")
 
 
 def test_cost_of_unknown_job_is_zero(spark):
@@ -92,44 +91,44 @@ def test_add_parts_outcomes(spark):
     t = state_a(spark)
     wrong_end = job_key(7)[:3] + (job_key(7)[3] + dt.timedelta(days=2),)
     reqs = requests(spark, [
-        (1, 7, 7, 2),        # compatible, raises the existing line to 4
+        (1, 7, 7, 2),        # compatible, raises the existing line to 3
         (2, 4, 2, 1),        # a new line on a job without lines
-        (3, 7, 5, 2),        # P5 is fitted on J7 but does not fit bike B5
+        (3, 7, 5, 2),        # P5 is fitted on J7 but does not fit its bike
         (4, wrong_end, 7, 2),
         (5, 7, 7, -1),       # negative quantities add too
         (6, 4, "P999", 1),   # unknown part: no compatibility row
     ])
     classified, out = _add(spark, t, reqs)
-    assert out[1] == ("accepted", None, 4)
+    assert out[1] == ("accepted", None, 3)
     assert out[2] == ("accepted", None, 1)
     assert out[3] == ("rejected", "compatibility", None)
     assert out[4] == ("rejected", "job_unknown", None)
-    assert out[5] == ("accepted", None, 3)
+    assert out[5] == ("accepted", None, 2)
     assert out[6] == ("rejected", "compatibility", None)
     lines = rules.apply_accepted(t["repair_parts"], classified)
     costs = {tuple(r[c] for c in JOB_KEY): r.cost for r in jobs.job_costs(t["repair_jobs"], lines, t["parts"]).collect()}
-    assert costs[job_key(7)] == Decimal(350 * 3 + 80 * 2)
-    assert costs[job_key(4)] == Decimal(5)
+    assert costs[job_key(7)] == Decimal(300 * 2 + 60 * 3)
+    assert costs[job_key(4)] == Decimal(8)
 
 
 def test_cost_cap_is_ordered_and_inclusive(spark):
     t = state_a(spark)
-    _, exact = _add(spark, t, requests(spark, [(1, 3, 2, 19952)]))
-    _, over = _add(spark, t, requests(spark, [(1, 3, 2, 19953)]))
+    _, exact = _add(spark, t, requests(spark, [(1, 3, 2, 12475)]))
+    _, over = _add(spark, t, requests(spark, [(1, 3, 2, 12476)]))
     assert exact[1][0] == "accepted" and over[1] == ("rejected", "cost_cap", None)
-    classified, seqd = _add(spark, t, requests(spark, [(1, 7, 7, 200), (2, 7, 7, 100), (3, 7, 7, 50)]))
+    classified, seqd = _add(spark, t, requests(spark, [(1, 7, 7, 200), (2, 7, 7, 150), (3, 7, 7, 100)]))
     assert [seqd[i][0] for i in (1, 2, 3)] == ["accepted", "rejected", "accepted"]
     lines = rules.apply_accepted(t["repair_parts"], classified)
     cost = jobs.cost_of_keys(spark.createDataFrame([job_key(7)], "customer_id string, bike_code string, start_date date, end_date date"), lines, t["parts"])
-    assert cost.first().cost == Decimal("88360.00")
+    assert cost.first().cost == Decimal("90480.00")
 
 
 def test_guard_job_cost_keeps_running_cost(spark):
     t = state_a(spark)
-    reqs = requests(spark, [(1, 7, 7, 200), (2, 7, 7, 100), (3, 7, 7, 50), (4, 7, "P999", 10)])
+    reqs = requests(spark, [(1, 7, 7, 200), (2, 7, 7, 150), (3, 7, 7, 100), (4, 7, "P999", 10)])
     out = {r.seq: (r.status, r.cost_after) for r in rules.guard_job_cost(reqs, t["repair_jobs"], t["repair_parts"], t["parts"]).collect()}
-    assert out == {1: ("accepted", Decimal("70860.00")), 2: ("rejected", Decimal("70860.00")),
-                   3: ("accepted", Decimal("88360.00")), 4: ("accepted", Decimal("88360.00"))}
+    assert out == {1: ("accepted", Decimal("60480.00")), 2: ("rejected", Decimal("60480.00")),
+                   3: ("accepted", Decimal("90480.00")), 4: ("accepted", Decimal("90480.00"))}
 
 
 def test_null_price_passes_and_adds_nothing(spark):
@@ -138,7 +137,7 @@ def test_null_price_passes_and_adds_nothing(spark):
     classified = rules.classify_requests(requests(spark, [(1, 7, 7, 5000)]), t["compatibility"], t["repair_jobs"], t["repair_parts"], parts)
     assert classified.first().status == "accepted"
     lines = rules.apply_accepted(t["repair_parts"], classified)
-    assert jobs.job_costs(t["repair_jobs"], lines, parts).filter(F.col("bike_code") == bike(5)).first().cost == Decimal("160.00")
+    assert jobs.job_costs(t["repair_jobs"], lines, parts).filter(F.col("bike_code") == bike(5)).first().cost == Decimal("180.00")
 
 
 def test_fold_handles_many_requests_per_job(spark):
@@ -146,7 +145,7 @@ def test_fold_handles_many_requests_per_job(spark):
     reqs = requests(spark, [(i, 7, 7, 40) for i in range(1, 25001)])
     classified = rules.classify_requests(reqs, t["compatibility"], t["repair_jobs"], t["repair_parts"], t["parts"])
     accepted = classified.filter(F.col("status") == "accepted").count()
-    assert accepted == (100000 - 860) // (350 * 40)
+    assert accepted == (100000 - 480) // (300 * 40)
 
 
 def test_personal_id_guard(spark):
