@@ -72,7 +72,7 @@ def quarantine(checked: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_summary(raw: Mapping[str, DataFrame], checked: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows read, loaded and rejected per table, from one pass over each input."""
+    """Rows read, loaded and rejected per table (an empty one has zeros), from one pass over each input."""
     frames = []
     for name, df in checked.items():
         frames.append(raw[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("l"), F.lit(0).alias("x")))
@@ -81,8 +81,9 @@ def load_summary(raw: Mapping[str, DataFrame], checked: Mapping[str, DataFrame])
             F.lit(name).alias("table_name"), F.lit(0).alias("r"),
             F.when(ok, 1).otherwise(0).alias("l"), F.when(ok, 0).otherwise(1).alias("x"),
         ))
-    tallies = frames[0]
-    for f in frames[1:]:
+    spark = next(iter(checked.values())).sparkSession
+    tallies = spark.createDataFrame([(name, 0, 0, 0) for name in checked], "table_name string, r int, l int, x int")
+    for f in frames:
         tallies = tallies.unionByName(f)
     return tallies.groupBy("table_name").agg(
         F.sum("r").cast("long").alias("rows_read"),

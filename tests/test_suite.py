@@ -70,3 +70,14 @@ def test_change_sequence(spark, odd_dir):
     assert changed["compatibility"].join(changed["parts"], "part_code", "left_anti").count() == 0
     written = spark.read.parquet(f"{out}/reports/most_repaired_per_type.parquet")
     assert spark_rows(written) == spark_rows(reports.most_repaired_per_type(changed["repair_jobs"], changed["bikes"]))
+
+
+def test_load_summary_has_a_row_for_empty_tables(spark):
+    from pyspark.sql import functions as F
+
+    from spokeshop.operators.loading import load_summary
+
+    rows = spark.createDataFrame([("a", None), ("b", "primary_key")], "k string, rule string")
+    checked = {"full": rows, "empty": rows.filter(F.lit(False))}
+    got = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected) for r in load_summary(checked, checked).collect()}
+    assert got == {"full": (2, 1, 1), "empty": (0, 0, 0)}
