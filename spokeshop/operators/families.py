@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bike_families(bikes: DataFrame, parts: DataFrame, compatibility: DataFrame,
-                  max_rounds: int = 10000) -> DataFrame:
+def bike_families(bikes: DataFrame, parts: DataFrame, compatibility: DataFrame) -> DataFrame:
     """One row per bike: bike_code and family, the smallest bike code of its family."""
     edges = (
         compatibility.select("bike_code", "part_code").distinct()
@@ -23,7 +22,7 @@ def bike_families(bikes: DataFrame, parts: DataFrame, compatibility: DataFrame,
         .join(parts.select("part_code").distinct(), "part_code", "left_semi")
     ).checkpoint()
     labels = bikes.select("bike_code").distinct().withColumn("family", F.col("bike_code")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         part_label = edges.join(labels, "bike_code").groupBy("part_code").agg(F.min("family").alias("family"))
         offered = edges.join(part_label, "part_code").groupBy("bike_code").agg(F.min("family").alias("offer"))
         proposed = labels.join(offered, "bike_code", "left").select(
@@ -41,4 +40,3 @@ def bike_families(bikes: DataFrame, parts: DataFrame, compatibility: DataFrame,
         labels = updated.drop("_moved")
         if moved == 0:
             return labels
-    raise RuntimeError(f"bike families did not settle within {max_rounds} rounds")

@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 
 from spokeshop.operators.jobs import JOB_COLUMNS, distinct_jobs, distinct_lines
 
-MIN_SUPPORT = 30
+PARENT_ROWS = 30
 MAX_DAYS = 14
 TEST_START = dt.date(2025, 1, 1)
 TEST_END = dt.date(2025, 12, 31)
 
+# Groups of similar jobs, each level inside the next; the last one holds all jobs.
+LEVELS = (
+    ("bike_type", "month", "n_parts", "units_log"),
+    ("bike_type", "n_parts", "units_log"),
+    ("n_parts", "units_log"),
+)
+
 
 def job_features(repair_jobs: DataFrame, repair_parts: DataFrame, bikes: DataFrame) -> DataFrame:
-    """Each job's days, bike type, start month and how many different parts it fitted."""
+    """Each job's days, bike type, start month, number of different parts and magnitude of units."""
     per_job = distinct_lines(repair_parts).groupBy(*JOB_COLUMNS).agg(
         F.count_distinct("part_code").alias("n_parts"),
         F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("units"),
@@ -36,48 +43,36 @@ def job_features(repair_jobs: DataFrame, repair_parts: DataFrame, bikes: DataFra
             F.datediff("end_date", "start_date").alias("days"),
             F.coalesce("bike_type", F.lit("")).alias("bike_type"),
             F.month("start_date").alias("month"),
-            F.least(F.coalesce("n_parts", F.lit(0)), F.lit(4)).alias("parts_bucket"),
-            F.when(F.coalesce("units", F.lit(0)) >= 20, 1).otherwise(0).alias("bulk"),
+            F.coalesce("n_parts", F.lit(0)).alias("n_parts"),
+            F.floor(F.log2(F.greatest(F.coalesce("units", F.lit(0)), F.lit(0)) + 1)).alias("units_log"),
         )
     )
 
 
-# From most to least specific; a job is predicted by the first level with enough support.
-LEVELS = (
-    ("bike_type", "month", "parts_bucket", "bulk"),
-    ("bike_type", "parts_bucket", "bulk"),
-    ("parts_bucket", "bulk"),
-    (),
-)
-
-
-def fit_duration_medians(train: DataFrame, min_support: int = MIN_SUPPORT) -> list[DataFrame]:
-    """Median days and support for every group of each level."""
-    fitted = []
-    for i, level in enumerate(LEVELS):
-        agg = [F.percentile("days", 0.5).alias(f"m{i}"), F.count(F.lit(1)).alias(f"n{i}")]
-        g = train.groupBy(*level).agg(*agg) if level else train.agg(*agg)
-        fitted.append(g.filter(F.col(f"n{i}") >= (min_support if level else 1)))
-    return fitted
-
-
 def repair_duration_model(repair_jobs: DataFrame, repair_parts: DataFrame, bikes: DataFrame,
                           test_start: dt.date = TEST_START, test_end: dt.date = TEST_END,
-                          max_days: int = MAX_DAYS, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Predicted days for each test job, learned from jobs that started before ``test_start``."""
+                          max_days: int = MAX_DAYS, parent_rows: int = PARENT_ROWS) -> DataFrame:
+    """Predicted days for each test job, learned from jobs that started before ``test_start``.
+
+    From all jobs down to the most specific group, the prediction is the mean of the group's
+    median days, weighted by its training jobs, and the wider group's prediction, weighted as
+    ``parent_rows`` jobs. It is rounded to whole days at the end.
+    """
     # Written once to the checkpoint folder: every level of the model reads the same features.
     feats = job_features(repair_jobs, repair_parts, bikes).filter(F.col("days").between(0, max_days)).checkpoint()
     train = feats.filter(F.col("start_date") < F.lit(test_start))
-    test = feats.filter(F.col("start_date").between(F.lit(test_start), F.lit(test_end)))
-    fitted = fit_duration_medians(train, min_support)
-    out = test
-    for i, (level, medians) in enumerate(zip(LEVELS, fitted)):
-        if level:
-            out = out.join(medians.select(*level, f"m{i}"), list(level), "left")
-    overall = fitted[-1].first()
-    fallback = F.lit(float(overall[0]) if overall is not None and overall[0] is not None else 0.0)
-    prediction = F.coalesce(*[F.col(f"m{i}") for i, lv in enumerate(LEVELS) if lv], fallback)
-    return out.select(*JOB_COLUMNS, prediction.cast("double").alias("predicted_days"))
+    out = feats.filter(F.col("start_date").between(F.lit(test_start), F.lit(test_end)))
+    overall = train.agg(F.percentile("days", 0.5)).first()[0]
+    out = out.withColumn("predicted", F.lit(float(overall or 0)))
+    for level in reversed(LEVELS):
+        groups = train.groupBy(*level).agg(F.percentile("days", 0.5).alias("_median"), F.count(F.lit(1)).alias("_jobs"))
+        blended = (F.col("_median") * F.col("_jobs") + F.col("predicted") * parent_rows) / (F.col("_jobs") + parent_rows)
+        out = (
+            out.join(groups, list(level), "left")
+            .withColumn("predicted", F.coalesce(blended, "predicted"))
+            .drop("_median", "_jobs")
+        )
+    return out.select(*JOB_COLUMNS, F.round("predicted").cast("double").alias("predicted_days"))
 
 
 def monthly_part_demand(repair_parts: DataFrame, repair_jobs: DataFrame) -> DataFrame:
@@ -97,7 +92,8 @@ def forecast_part_demand(demand: DataFrame, parts: DataFrame, history_end: dt.da
 
     forecast = level x season: level is the part's mean monthly quantity over the last
     twelve months of history (months without use count as zero); season is the shop-wide
-    quantity of that calendar month relative to the average month.
+    quantity of that calendar month relative to the average month. A part without recent use
+    has level 0. Without any history there is no month to forecast from, and no row.
     """
     demand = demand.join(parts.select("part_code"), "part_code", "left_semi")
     if history_end is not None:
@@ -114,7 +110,8 @@ def forecast_part_demand(demand: DataFrame, parts: DataFrame, history_end: dt.da
     season = by_month.groupBy(F.month("month").alias("moy")).agg((F.avg("q") / F.lit(float(all_avg))).alias("season"))
     ahead = F.explode(F.array(*[F.add_months(F.lit(last), k) for k in range(1, horizon + 1)]))
     return (
-        level.select("part_code", "level", ahead.alias("month"))
+        parts.select("part_code").dropna().distinct().join(level, "part_code", "left")
+        .select("part_code", F.coalesce("level", F.lit(0.0)).alias("level"), ahead.alias("month"))
         .withColumn("moy", F.month("month"))
         .join(season, "moy", "left")
         .select("part_code", "month", (F.col("level") * F.coalesce("season", F.lit(1.0))).alias("forecast_quantity"))

@@ -1,9 +1,9 @@
 """Running aggregates over one global order, without funnelling all rows into one task.
 
-Rows are cut into at most ``blocks`` ranges of the order column. Each range is summarized
-in parallel; the prefix over the range summaries is a window over at most ``blocks`` rows;
-and the running value inside a range is a window partitioned by range. Only two numbers,
-the smallest and largest order value, ever reach the driver.
+Rows are cut into ranges of the order column that hold about equally many rows, so their number
+grows with the table and a stray value far from the others changes nothing. Each range is
+summarized in parallel; the prefix over the summaries is a window with one row per range; and
+the running value inside a range is a window partitioned by range.
 """
 
 from __future__ import annotations
@@ -13,37 +13,41 @@ from pyspark.sql import functions as F
 
 from spokeshop.functions import wall_clock_micros
 
-DEFAULT_BLOCKS = 4096
+ROWS_PER_RANGE = 1_000_000
+
+
+def cut_into_ranges(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``_range``, a number that grows with ``order_col``, over ranges of about equal row counts.
+
+    The rows are written to the checkpoint folder with their range, so all later reads see one cut.
+    """
+    ranges = max(1, -(-df.count() // rows_per_range))
+    return df.repartitionByRange(ranges, order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                       rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` must be an integer column with unique values; the first row gets NULL.
+    ``order_col`` must hold unique values; the first row gets NULL.
     """
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    width = max(1, (hi - lo) // blocks + 1)
-    ranged = df.withColumn("_block", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    summary = ranged.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = summary.select("_block", F.max("_block_max").over(before).alias("_earlier"))
-    inside = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = cut_into_ranges(df, order_col, rows_per_range)
+    summary = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = summary.select("_range", F.max("_range_max").over(before).alias("_earlier"))
+    inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranged.withColumn("_inside", F.max(value_col).over(inside))
-        .join(earlier_blocks, "_block")
+        .join(earlier_ranges, "_range")
         .withColumn(out_col, F.greatest("_inside", "_earlier"))
-        .drop("_block", "_inside", "_earlier")
+        .drop("_range", "_inside", "_earlier")
     )
 
 
-def late_requests(part_requests: DataFrame, max_lag_seconds: int = 3600,
-                  blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+def late_requests(part_requests: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Requests stamped more than ``max_lag_seconds`` before the latest earlier request."""
     reqs = part_requests.dropDuplicates(["seq"]).select("seq", "requested_at")
-    with_prev = running_max_before(reqs, "seq", "requested_at", "latest_before", blocks)
+    with_prev = running_max_before(reqs, "seq", "requested_at", "latest_before")
     lag_us = wall_clock_micros("latest_before") - wall_clock_micros("requested_at")
     return (
         with_prev.withColumn("_lag_us", lag_us)

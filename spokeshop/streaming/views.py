@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshop.functions import wall_clock_instant
 from spokeshop.operators.jobs import JOB_COLUMNS
 from spokeshop.plans.outputs import out_folder
 from spokeshop.streaming.sources import latest_per_key, run_until_caught_up, stream_table, write_batch
@@ -27,27 +26,18 @@ def streaming_repair_counts(spark: SparkSession, path: str, out: str | None = No
 
 
 def request_hourly_counts(spark: SparkSession, path: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None, late_delay: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests and requested units per hour of requested_at, from the request stream.
 
-    Redelivered rows (same seq) count once and late rows update the hour they carry. With
-    ``late_delay`` (such as "4 days") a watermark bounds the state: duplicates are only
-    remembered, and hours only updated, within that delay.
+    Redelivered rows (same seq) count once and late rows update the hour they carry, however
+    late they are; so the state remembers every seq.
     """
     folder = out_folder(spark, "request_hourly_counts", out)
     reqs = stream_table(spark, path, "part_requests", max_files_per_trigger).select("seq", "requested_at", "quantity")
     c = F.col("requested_at")
     # The hour from the wall-clock fields, so no session time zone can move it.
     hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)).alias("hour")
-    if late_delay:
-        # Watermarks need an instant; read the wall-clock time as UTC, whatever the session zone.
-        reqs = (reqs.withColumn("_event", wall_clock_instant(c)).withWatermark("_event", late_delay)
-                .dropDuplicatesWithinWatermark(["seq"]))
-        keys = [F.window("_event", "1 hour").alias("_w"), hour]
-    else:
-        reqs = reqs.dropDuplicates(["seq"])
-        keys = [hour]
-    hourly = reqs.groupBy(*keys).agg(
+    hourly = reqs.dropDuplicates(["seq"]).groupBy(hour).agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("units"),
     ).select("hour", "requests", "units")

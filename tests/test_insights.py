@@ -138,3 +138,14 @@ def test_demand_forecast_on_held_out_months(spark, name):
     err = scored.agg(F.avg(F.abs(F.col("forecast_quantity") - F.col("quantity"))).alias("m"),
                      F.avg(F.abs(F.col("flat") - F.col("quantity"))).alias("f")).first()
     assert err.m <= err.f
+
+
+def test_parts_without_use_are_forecast_too(spark):
+    from tests.shop_fixture import part, state_a
+
+    t = state_a(spark)
+    demand = models.monthly_part_demand(t["repair_parts"], t["repair_jobs"])
+    got = models.forecast_part_demand(demand, t["parts"], horizon=2).collect()
+    assert len(got) == 2 * t["parts"].count()
+    assert {r.forecast_quantity for r in got if r.part_code == part(11)} == {0.0}
+    assert all(r.forecast_quantity > 0 for r in got if r.part_code == part(7))

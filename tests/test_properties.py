@@ -84,11 +84,11 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 10_000), st.integers(0, 200)), min_size=1, max_size=80, unique_by=lambda x: x[0]),
        st.sampled_from([1, 3, 50]))
-def test_running_max_matches_brute_force(spark, rows, blocks):
+def test_running_max_matches_brute_force(spark, rows, rows_per_range):
     from spokeshop.operators.ordered import running_max_before
 
     df = spark.createDataFrame(rows, "seq long, v long")
-    got = {r.seq: r.prev for r in running_max_before(df, "seq", "v", "prev", blocks=blocks).collect()}
+    got = {r.seq: r.prev for r in running_max_before(df, "seq", "v", "prev", rows_per_range=rows_per_range).collect()}
     expected = {}
     for seq, _ in rows:
         earlier = [v for s, v in rows if s < seq]
@@ -96,6 +96,14 @@ def test_running_max_matches_brute_force(spark, rows, blocks):
     assert got == expected
 
 
+def test_a_stray_value_does_not_collapse_the_ranges(spark):
+    from spokeshop.operators.ordered import cut_into_ranges
+
+    df = spark.range(1000).withColumn("id", F.when(F.col("id") == 999, 10**15).otherwise(F.col("id")))
+    sizes = [r["count"] for r in cut_into_ranges(df, "id", rows_per_range=100).groupBy("_range").count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 200
+
+
 def test_blocked_deletes_name_the_restricting_children(spark):
     from spokeshop.operators.integrity import blocked_deletes
     from tests.shop_fixture import part, state_a

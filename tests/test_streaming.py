@@ -125,19 +125,6 @@ def test_hourly_counts_count_redeliveries_once(spark, split_tables, sf_small):
     assert spark_rows(streamed) == spark_rows(expected.select("hour", "requests", "units"))
 
 
-def test_hourly_counts_with_a_watermark(spark, split_tables, sf_small):
-    # redeliveries and late rows stay within four days in these tables
-    out = tempfile.mkdtemp(prefix="spokeshop-out-")
-    streamed = views.request_hourly_counts(spark, split_tables, out=out, max_files_per_trigger=1, late_delay="4 days")
-    from spokeshop.sources import read_table
-
-    reqs = read_table(spark, sf_small, "part_requests").dropDuplicates(["seq"])
-    expected = reqs.groupBy(F.date_trunc("hour", "requested_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("units")
-    )
-    assert spark_rows(streamed) == spark_rows(expected.select("hour", "requests", "units"))
-
-
 def test_unfinished_attempts_are_never_read(spark, tmp_path):
     from spokeshop.streaming.sources import finished_attempts, read_batches, write_batch
 
