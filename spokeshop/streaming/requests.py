@@ -1,12 +1,7 @@
 """Add-part requests applied as they stream in, with the same rules as the batch job.
 
-Every micro-batch is judged against the repair lines plus everything accepted before it
-and written to an append-only request log, one folder per batch id. The log is the state:
-requests already in it are skipped (redelivery), a replayed batch writes a second,
-identical attempt of which readers keep one (restart), and the current lines are the base lines plus the accepted quantities
-in the log. If a batch ever holds a seq below one already applied, every request received
-so far is judged again from the base tables, so the result never depends on where
-micro-batches start and end.
+The default engine judges every micro-batch against a log of the requests applied before it
+(see ``applier``); the other one keeps per-job state in Spark's state store.
 """
 
 from __future__ import annotations
@@ -18,70 +13,14 @@ from pyspark.sql import functions as F
 
 from spokeshop.operators import rules
 from spokeshop.operators.changes import upsert_accumulate
-from spokeshop.operators.jobs import JOB_COLUMNS, LINE_COLUMNS, job_costs, merged_lines
+from spokeshop.operators.jobs import JOB_COLUMNS, LINE_COLUMNS, job_costs
 from spokeshop.plans.outputs import out_folder, write
 from spokeshop.schema import PART_REQUESTS
 from spokeshop.sources import read_tables
-from spokeshop.streaming.sources import (
-    exists,
-    finished_attempts,
-    list_children,
-    read_batches,
-    run_until_caught_up,
-    stream_table,
-    write_batch,
-)
+from spokeshop.streaming.applier import RequestApplier, base_lines, current_log
+from spokeshop.streaming.sources import run_until_caught_up, stream_table
 
 CATALOG = ["compatibility", "repair_jobs", "repair_parts", "parts"]
-REQUEST_COLUMNS = PART_REQUESTS.names
-
-
-def _current_log(spark: SparkSession, log_dir: str, before: int | None = None) -> DataFrame | None:
-    """Log rows since the latest re-judging, optionally only of batches before ``before``."""
-    if not finished_attempts(spark, log_dir):
-        return None
-    log = read_batches(spark, log_dir)
-    if before is not None:
-        log = log.filter(F.col("batch") < before)
-    reset = log.filter("reset").agg(F.max("batch")).first()[0]
-    if reset is not None:
-        log = log.filter(F.col("batch") >= reset)
-    return log
-
-
-class RequestApplier:
-    """foreachBatch handler judging each micro-batch of requests against the log."""
-
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], base_lines: DataFrame, log_dir: str):
-        self.spark = spark
-        self.t = tables
-        self.base_lines = base_lines
-        self.log_dir = log_dir
-
-    def _classify(self, reqs: DataFrame, prior: DataFrame | None) -> DataFrame:
-        t = self.t
-        return rules.classify_requests(
-            reqs, t["compatibility"], t["repair_jobs"], None, t["parts"], prior=prior, lines=self.base_lines
-        )
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        reqs = rules.distinct_requests(batch.select(*REQUEST_COLUMNS))
-        log = _current_log(self.spark, self.log_dir, before=batch_id)
-        reset = False
-        if log is None:
-            judged = self._classify(reqs, None)
-        else:
-            new = reqs.join(log.select("seq"), "seq", "left_anti")
-            applied_max = log.agg(F.max("seq")).first()[0]
-            new_min = new.agg(F.min("seq")).first()[0]
-            if new_min is not None and applied_max is not None and new_min < applied_max:
-                received = log.select(*REQUEST_COLUMNS).unionByName(new.select(*REQUEST_COLUMNS))
-                judged = self._classify(received, None)
-                reset = True
-            else:
-                prior = log.filter(F.col("status") == "accepted").select(*LINE_COLUMNS, "quantity", "amount")
-                judged = self._classify(new, prior)
-        write_batch(judged.withColumn("reset", F.lit(reset)), self.log_dir, batch_id)
 
 
 def _result_folder(folder: str) -> str:
@@ -89,21 +28,6 @@ def _result_folder(folder: str) -> str:
     return f"{folder}/results/{uuid.uuid4().hex}"
 
 
-def base_lines(spark: SparkSession, repair_parts: DataFrame, folder: str) -> DataFrame:
-    """The repair lines merged to one row per key, written once per stream folder.
-
-    Micro-batches join their requests against this table instead of merging the raw
-    lines again, and a restarted stream finds it already written. A write that never
-    finished is left alone and a new one is made.
-    """
-    for name in list_children(spark, folder):
-        if name.startswith("base_lines-") and exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{name}")
-    path = f"{folder}/base_lines-{uuid.uuid4().hex}"
-    merged_lines(repair_parts).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def apply_request_stream(spark: SparkSession, path: str, folder: str,
                          max_files_per_trigger: int | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Run the request stream until caught up; returns the tables and the judged requests."""
@@ -111,9 +35,8 @@ def apply_request_stream(spark: SparkSession, path: str, folder: str,
     t["base_lines"] = base_lines(spark, t["repair_parts"], folder)
     log_dir = f"{folder}/log"
     stream = stream_table(spark, path, "part_requests", max_files_per_trigger)
-    applier = RequestApplier(spark, t, t["base_lines"], log_dir)
-    run_until_caught_up(stream, applier, f"{folder}/checkpoint", output_mode="append")
-    judged = _current_log(spark, log_dir)
+    run_until_caught_up(stream, RequestApplier(spark, t, log_dir), f"{folder}/checkpoint", output_mode="append")
+    judged = current_log(spark, log_dir)
     if judged is None:
         judged = rules.classify_requests(
             spark.createDataFrame([], PART_REQUESTS.schema), t["compatibility"], t["repair_jobs"],
@@ -145,7 +68,7 @@ def add_parts_stream(spark: SparkSession, path: str, out: str | None = None,
     t, judged = _engine(engine)(spark, path, folder, max_files_per_trigger)
     result = _result_folder(folder)
     lines = write(_updated_lines(t, judged), result, "repair_parts")
-    write(judged.filter(F.col("status") == "rejected").drop("batch", "reset"), result, "quarantine")
+    write(judged.filter(F.col("status") == "rejected"), result, "quarantine")
     return lines
 
 

@@ -126,11 +126,33 @@ def test_cost_cap_is_ordered_and_inclusive(spark):
 def test_guard_job_cost_keeps_running_cost(spark):
     t = state_a(spark)
     reqs = requests(spark, [(1, 7, 7, 200), (2, 7, 7, 150), (3, 7, 7, 100), (4, 7, "P999", 10)])
-    out = {r.seq: (r.status, r.cost_after) for r in rules.guard_job_cost(reqs, t["repair_jobs"], t["repair_parts"], t["parts"]).collect()}
+    out = {r.seq: (r.status, r.cost_after) for r in rules.guard_job_cost(reqs, t["repair_parts"], t["parts"]).collect()}
     assert out == {1: ("accepted", Decimal("60480.00")), 2: ("rejected", Decimal("60480.00")),
                    3: ("accepted", Decimal("90480.00")), 4: ("accepted", Decimal("90480.00"))}
 
 
+def test_guard_job_cost_starts_from_the_lines_alone(spark):
+    t = state_a(spark)
+    # Lines worth 99,990 for a job that repair_jobs does not have, and a job without anything.
+    lost, new = (cid(7), bike(1), dt.date(2025, 6, 2), dt.date(2025, 6, 3)), (cid(7), bike(2), dt.date(2025, 6, 2), dt.date(2025, 6, 3))
+    lines = spark.createDataFrame([(*lost, part(1), 1111)], TABLES["repair_parts"].schema)
+    reqs = requests(spark, [(1, lost, 6, 1), (2, lost, 2, 1), (3, lost, 6, -2), (4, lost, 6, 1), (5, new, 6, -1), (6, new, "P999", 4)])
+    out = {r.seq: (r.status, int(r.cost_after)) for r in rules.guard_job_cost(reqs, lines, t["parts"]).collect()}
+    assert out == {1: ("rejected", 99990), 2: ("accepted", 99998), 3: ("accepted", 99968), 4: ("accepted", 99983),
+                   5: ("accepted", -15), 6: ("accepted", -15)}
+
+
+def test_only_jobs_that_could_reach_the_cap_are_folded(spark):
+    from spokeshop.operators.fold import fold_batches
+
+    t = state_a(spark)
+    # Job 7 could reach the cap, job 4 could not; both have an unknown amount.
+    reqs = requests(spark, [(1, 7, 7, 340), (2, 4, 2, 10), (3, 4, "P999", 1), (4, 7, "P999", 1), (5, 4, 2, -3)])
+    plan = rules.guard_job_cost(reqs, t["repair_parts"], t["parts"])
+    assert {r.seq: int(r.cost_after) for r in plan.collect()} == {1: 480, 2: 80, 3: 80, 4: 480, 5: 56}
+    assert list(fold_batches(iter([]), rules.COST_CAP, list(JOB_KEY), ["seq"])) == []
+
+
 def test_null_price_passes_and_adds_nothing(spark):
     t = state_a(spark)
     parts = t["parts"].withColumn("unit_price", F.when(F.col("part_code") == part(7), None).otherwise(F.col("unit_price")))

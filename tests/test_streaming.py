@@ -139,3 +139,59 @@ def test_unfinished_attempts_are_never_read(spark, tmp_path):
         write_batch(spark.range(100), folder, 0)
     write_batch(spark.range(5), folder, 1)
     assert {r.batch: r["count"] for r in read_batches(spark, folder).groupBy("batch").count().collect()} == {0: 100, 1: 5}
+
+
+def test_a_stream_stopped_while_writing_restarts(spark, split_tables, monkeypatch):
+    from spokeshop.streaming import applier
+
+    _, _, expected = _batch_lines(spark, split_tables)
+    write = applier.write_batch
+    out = tempfile.mkdtemp(prefix="spokeshop-out-")
+    for stopped_batch in (0, 2):
+        def write_half(df, folder, batch_id):
+            if batch_id == stopped_batch:
+                # What a stopped write leaves behind: rows without a _SUCCESS file.
+                half = f"{folder}/batch={batch_id}/attempt=0"
+                df.limit(3).write.parquet(half)
+                os.unlink(f"{half}/_SUCCESS")
+                raise RuntimeError("stopped")
+            write(df, folder, batch_id)
+
+        monkeypatch.setattr(applier, "write_batch", write_half)
+        with pytest.raises(Exception, match="stopped"):
+            requests.add_parts_stream(spark, split_tables, out=out, max_files_per_trigger=1)
+    monkeypatch.setattr(applier, "write_batch", write)
+    streamed = requests.add_parts_stream(spark, split_tables, out=out, max_files_per_trigger=1)
+    assert spark_rows(streamed) == spark_rows(expected)
+
+
+def test_a_late_request_judges_only_its_own_job_again(spark, tmp_path):
+    from spokeshop.streaming.applier import RequestApplier, current_log
+    from tests.shop_fixture import requests as made_requests, state_a
+
+    log = str(tmp_path / "log")
+    apply = RequestApplier(spark, state_a(spark), log)
+    apply(made_requests(spark, [(2, 7, 7, 200), (3, 4, 2, 1)]), 0)
+    # 7 x 300 x 250 comes first, so the 200 applied before no longer fit.
+    apply(made_requests(spark, [(1, 7, 7, 250), (4, 4, 2, 2)]), 1)
+    assert {(r.batch, r.seq) for r in read_batches(spark, log).collect()} == {(0, 2), (0, 3), (1, 1), (1, 2), (1, 4)}
+    got = {r.seq: (r.status, r.quantity_after) for r in current_log(spark, log).collect()}
+    assert got == {1: ("accepted", 251), 2: ("rejected", None), 3: ("accepted", 1), 4: ("accepted", 3)}
+
+
+def test_add_parts_goes_on_after_a_stop(spark, sf_small, tmp_path, monkeypatch):
+    from spokeshop.plans import rules as jobs
+
+    whole = spark_rows(jobs.add_parts(spark, sf_small, out=str(tmp_path / "whole")))
+    out = str(tmp_path / "stopped")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write", stop)
+        with pytest.raises(RuntimeError):
+            jobs.add_parts(spark, sf_small, out=out)
+    assert spark_rows(jobs.add_parts(spark, sf_small, out=out)) == whole
+    lines = [spark_rows(spark.read.parquet(str(tmp_path / f))) for f in ("whole/run-0/repair_parts.parquet", "stopped/run-1/repair_parts.parquet")]
+    assert lines[0] == lines[1]
