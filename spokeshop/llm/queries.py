@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = labels.filter("toxic = 1").select("doc_id")
     texts = documents.select("doc_id", "text")
-    model = toxicity.fit(texts.join(confirmed, "doc_id", "left_semi"), texts, prior)
+    model = toxicity.fit(toxicity.confirmed_texts(texts, confirmed), texts, prior)
     return toxicity.score(documents, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -45,6 +45,17 @@ def _sampled(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return rows if share >= 1 else rows.filter(F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def confirmed_texts(documents: DataFrame, confirmed: DataFrame, key: str = "doc_id", text: str = "text",
+                    max_positive: int = 5_000, seed: int = 0) -> DataFrame:
+    """Texts to train on as toxic: about ``max_positive`` of the documents whose key is in ``confirmed``.
+
+    The keys are chosen first, by their hash, so that few of them are sent to the texts and no
+    text is shuffled. Keys that are NULL or have no document give no row.
+    """
+    keys = _sampled(confirmed.select(F.col(key).alias("_key")).dropna().distinct(), max_positive, seed)
+    return documents.select(key, text).join(F.broadcast(keys.withColumnRenamed("_key", key)), key, "left_semi")
+
+
 def _read_words(rows: DataFrame) -> tuple[np.ndarray, pa.Array]:
     """Per text the number of its words, and the words of all texts one after the other."""
 

@@ -43,6 +43,15 @@ def test_toxicity_ranks_unseen_toxic_texts_first(spark):
     assert 0 <= model.score(None) <= 0.3 and toxicity.fit(toxic.limit(0), plain, 0.2).weights == {}
 
 
+def test_confirmed_texts_are_chosen_by_key(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", 1) for i in range(2000)] + [(7, None, 1), (None, "x", 1)], "doc_id long, text string, _key int")
+    keys = spark.createDataFrame([(7,), (7,), (8,), (None,), (5000,)], "doc_id long")
+    found = toxicity.confirmed_texts(docs, keys).collect()
+    assert sorted((r.doc_id, r.text or "") for r in found) == [(7, ""), (7, "text 7"), (8, "text 8")]
+    assert 50 < toxicity.confirmed_texts(docs, docs, max_positive=100).count() < 200
+    assert toxicity.confirmed_texts(docs, keys.limit(0)).count() == 0
+
+
 def test_shortages_go_to_siblings_then_up():
     held = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert mixing.leaf_budgets(held, {}, 200, 1) == {("a", "x"): 10, ("a", "y"): 90, ("b", "z"): 100}
