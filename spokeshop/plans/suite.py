@@ -27,8 +27,7 @@ def register_shop_views(spark: SparkSession, t: dict[str, DataFrame]) -> list[st
     })
 
 
-def standard_reports(spark: SparkSession, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    register_shop_views(spark, t)
+def standard_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "repeat_customers": reports.repeat_customers(t["repair_jobs"]),
         "unused_parts": reports.unused_parts(t["parts"], t["repair_parts"]),
@@ -48,11 +47,16 @@ def _summary(spark: SparkSession, items: list[tuple[str, str, DataFrame]]) -> Da
 
 
 def shop_report_suite(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Read the tables, register the views, and write the five standard reports."""
+    """Read the tables, register the views, and write the five standard reports.
+
+    The views live in a session of their own, so none of the caller's are replaced.
+    """
     folder = out_folder(spark, "shop_report_suite", out)
-    t = read_tables(spark, path, REPORT_TABLES)
-    written = [("report", name, write(df, f"{folder}/reports", name)) for name, df in standard_reports(spark, t).items()]
-    views = {v: spark.table(v) for v in ("repair_counts", "max_repairs_per_type", "ranked_top_bikes")}
+    session = spark.newSession()
+    t = read_tables(session, path, REPORT_TABLES)
+    register_shop_views(session, t)
+    written = [("report", name, write(df, f"{folder}/reports", name)) for name, df in standard_reports(t).items()]
+    views = {v: session.table(v) for v in ("repair_counts", "max_repairs_per_type", "ranked_top_bikes")}
     written += [("view", name, write(df, f"{folder}/views", name)) for name, df in views.items()]
     return _summary(spark, written)
 
@@ -89,5 +93,5 @@ def apply_shop_changes(spark: SparkSession, path: str, out: str | None = None) -
     changed = {name: write(df, f"{folder}/tables", name) for name, df in scripted_changes(t).items()}
     written = [("table", name, df) for name, df in changed.items()]
     written += [("report", name, write(df, f"{folder}/reports", name))
-                for name, df in standard_reports(spark, changed).items()]
+                for name, df in standard_reports(changed).items()]
     return _summary(spark, written)

@@ -34,7 +34,10 @@ def test_loaded_tables_keep_every_rule(spark, odd_dir):
 
 def test_report_suite_writes_the_reports(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="spokeshop-suite-")
+    spark.range(3).createOrReplaceTempView("parts")
     summary = {(r.kind, r.name): r.rows for r in suite.shop_report_suite(spark, odd_dir, out=out).collect()}
+    assert spark.table("parts").columns == ["id"] and not spark.catalog.tableExists("ranked_top_bikes")
+    spark.catalog.dropTempView("parts")
     t = read_tables(spark, odd_dir, suite.REPORT_TABLES)
     expected = {
         "repeat_customers": reports.repeat_customers(t["repair_jobs"]),
