@@ -1,19 +1,23 @@
 """Cut a corpus into shards of nearly equal size without parting equal texts.
 
-Equal texts form one atomic group. Groups are ordered by a hash of the text, and the shards
-are runs of that order. The capacity is the smallest for which a greedy walk over the group
-sizes needs no more than the wanted number of shards; the cuts fall where that walk puts them.
+Equal texts form one atomic group. A group larger than an even share of what the other shards
+hold gets a shard of its own. The other groups are ordered by a hash of the text, and their
+shards are runs of that order. Their capacity is the smallest for which a greedy walk over the
+group sizes needs no more than the wanted number of shards; within it, the cuts fall where
+every shard comes nearest to an even share of what is left.
 
 The walk does not need every group. It runs over cells, ranges of the hash with their total
 size, and a search over the cells bounds every cut from both sides. Only cells in which a cut
-may still fall are split further, so a few small aggregates find the exact cuts however many
-groups there are, and the driver holds a bounded number of cells.
+may still fall, or that are coarse beside a shard, are split further, so a few small aggregates
+find the exact capacity however many groups there are, and the driver holds a bounded number
+of cells.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from pyspark.sql.window import Window
 from spokeshop.llm.tables import staged
 
 CELL_BITS = 14
+CELLS_A_SHARD = 32
 SLICE_ROWS = 100_000
 
 
@@ -83,12 +88,36 @@ def smallest_capacity(cells: list[Cell], shards: int, cuts_at) -> int:
     return high
 
 
+def even_cuts(cells: list[Cell], shards: int, capacity: int) -> list[int]:
+    """Indexes of the cells that start a new shard when all shards are used, none exceeds the
+    capacity, and each comes as near as it can to an even share of what is left.
+
+    The capacity must suffice for ``shards`` shards. Fewer cells than shards get one each.
+    """
+    ends = [0, *accumulate(c.size for c in cells)]
+    shards = min(shards, len(cells))
+    # earliest[k]: the first cell from which k shards hold everything to the end.
+    earliest = [len(cells)]
+    for _ in range(shards - 1):
+        earliest.append(bisect_left(ends, ends[earliest[-1]] - capacity))
+    cuts, start = [], 0
+    for left in range(shards - 1, 0, -1):
+        first = max(start + 1, earliest[left])
+        last = min(bisect_right(ends, ends[start] + capacity) - 1, len(cells) - left)
+        share = ends[start] + (ends[-1] - ends[start]) / (left + 1)
+        after = min(max(bisect_left(ends, share), first), last)
+        start = after - 1 if after > first and share - ends[after - 1] < ends[after] - share else after
+        cuts.append(start)
+    return cuts
+
+
 def _undecided(cells: list[Cell], shards: int) -> set[int]:
-    """Cells of several groups in which a cut of the best partition may fall."""
+    """Cells of several groups that are too coarse, or in which a cut of the best partition may fall."""
+    least = sum(c.size for c in cells) / (CELLS_A_SHARD * shards) if len(cells) >= shards else -1
+    coarse = {i for i, c in enumerate(cells) if not c.atomic and c.size > least}
+    if coarse:
+        return coarse
     low, high = (smallest_capacity(cells, shards, f) for f in (furthest_cuts, greedy_cuts))
-    large = {i for i, c in enumerate(cells) if not c.atomic and c.size > low}
-    if large:
-        return large
     first, last = greedy_cuts(cells, low), furthest_cuts(cells, high)
     found = set()
     for k, start in enumerate(first[: shards - 1]):
@@ -103,11 +132,8 @@ def _read_cells(sizes: DataFrame, bits: int) -> list[Cell]:
     return [Cell(*r[1:], bits) for r in rows]
 
 
-def shard_bounds(sizes: DataFrame, shards: int, cell_bits: int = CELL_BITS) -> list[int]:
-    """The group keys that start a new shard, for rows of (group long, size long).
-
-    There are ``shards - 1`` bounds, or fewer when fewer shards hold everything (no rows: none).
-    """
+def _partition(sizes: DataFrame, shards: int, cell_bits: int) -> tuple[list[int], int]:
+    """The group keys that start a new shard, and the smallest capacity."""
     cells = sorted(_read_cells(sizes, cell_bits))
     while split := _undecided(cells, shards):
         kept = [c for i, c in enumerate(cells) if i not in split]
@@ -117,7 +143,38 @@ def shard_bounds(sizes: DataFrame, shards: int, cell_bits: int = CELL_BITS) -> l
             inside = F.shiftright("group", 64 - bits).isin([c.first >> (64 - bits) for c in group])
             kept += _read_cells(sizes.filter(inside), min(64, bits + finer))
         cells = sorted(kept)
-    return [cells[i].first for i in greedy_cuts(cells, smallest_capacity(cells, shards, greedy_cuts))]
+    capacity = smallest_capacity(cells, shards, greedy_cuts)
+    return [cells[i].first for i in even_cuts(cells, shards, capacity)], capacity
+
+
+def shard_bounds(sizes: DataFrame, shards: int, cell_bits: int = CELL_BITS) -> list[int]:
+    """The group keys that start a new shard, for rows of (group long, size long).
+
+    There are ``shards - 1`` bounds, or fewer when there are fewer groups than shards (no rows: none).
+    """
+    return _partition(sizes, shards, cell_bits)[0]
+
+
+def shard_layout(sizes: DataFrame, shards: int, cell_bits: int = CELL_BITS) -> tuple[list[int], list[int]]:
+    """The groups that get a shard of their own, and the bounds of the other shards.
+
+    A group stays alone only if no shard of the others is larger, so the largest shard is never
+    larger than with runs of all groups.
+    """
+    left = sizes.agg(F.sum("size")).first()[0] or 0
+    alone = []
+    for group, size in sizes.groupBy("group").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "group").limit(shards - 1).collect():
+        if size * (shards - len(alone)) <= left:
+            break
+        alone.append((group, size))
+        left -= size
+    while True:
+        others = sizes.filter(~F.col("group").isin([g for g, _ in alone])) if alone else sizes
+        bounds, capacity = _partition(others, shards - len(alone), cell_bits)
+        larger = [(g, n) for g, n in alone if n >= capacity]
+        if len(larger) == len(alone):
+            return [g for g, _ in alone], bounds
+        alone = larger
 
 
 def shard_of(key: Column, bounds: list[int]) -> Column:
@@ -138,7 +195,7 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text:
     text_crc32, shard and slot (0, 1, 2 ... within the shard).
 
     Equal texts share a shard, so the largest shard is never smaller than the largest group of
-    copies. A NULL text counts no bytes, and all NULL texts form a group. Repeated and NULL
+    copies; the others are still used and even. A NULL text counts no bytes, and all NULL texts form a group. Repeated and NULL
     keys are kept row by row; an empty table gives an empty result.
     """
     rows = staged(
@@ -149,9 +206,13 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text:
             F.coalesce(F.crc32(F.col(text).cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
         ), "sharding",
     )
-    bounds = shard_bounds(rows.select("group", "size"), shards)
+    alone, bounds = shard_layout(rows.select("group", "size"), shards)
+    shard = shard_of(F.col("group"), bounds)
+    if alone:
+        place = F.array_position(F.array(*map(F.lit, alone)).cast("array<long>"), F.col("group")).cast("int")
+        shard = F.when(place > 0, F.lit(shards - 1 - len(alone)) + place).otherwise(shard)
     slices = -(-rows.count() // (SLICE_ROWS * shards)) or 1
-    placed = rows.withColumn("shard", shard_of(F.col("group"), bounds)).withColumn(
+    placed = rows.withColumn("shard", shard).withColumn(
         "slice", F.pmod(F.xxhash64(key, "group"), F.lit(slices)))
     counts = placed.groupBy("shard", "slice").count()
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

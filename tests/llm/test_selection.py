@@ -1,5 +1,6 @@
 """Quality rules, personal data, toxicity, mixing and sharding on small made-up rows."""
 
+import random
 import re
 from bisect import bisect_right
 
@@ -82,3 +83,23 @@ def test_shards_reach_the_smallest_capacity(spark):
     for key, n in ordered:
         filled[bisect_right(bounds, key)] += n
     assert max(filled) == best
+
+
+def test_large_groups_of_copies_leave_no_shard_empty(spark):
+    texts = [f"{i:04d}" * 25 for i in range(2400)] + ["x" * 100] * 1200 + ["y" * 100] * 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = sharding.assign_shards(docs, 24, overhead=0).groupBy("shard").agg({"size": "sum"}).toDF("shard", "size").collect()
+    sizes = sorted(r.size for r in rows)
+    assert {r.shard for r in rows} == set(range(24)) and sizes[-2:] == [40_000, 120_000]
+    assert sizes[0] > 0.95 * 240_000 / 22 and sizes[-3] < 1.05 * 240_000 / 22
+
+
+def test_cuts_use_every_shard_within_the_capacity():
+    choose = random.Random(5)
+    for n in [*range(1, 40)] * 5:
+        cells = [sharding.Cell(i, i, choose.choice([1, 5, 10, 10, choose.randint(1, 60)]), 64) for i in range(n)]
+        for shards in (1, 2, 7, 24):
+            capacity = sharding.smallest_capacity(cells, shards, sharding.greedy_cuts)
+            cuts = [0, *sharding.even_cuts(cells, shards, capacity), n]
+            assert len(cuts) == min(shards, n) + 1 and all(a < b for a, b in zip(cuts, cuts[1:]))
+            assert max(sum(c.size for c in cells[a:b]) for a, b in zip(cuts, cuts[1:])) <= capacity
