@@ -21,6 +21,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _FAST = re.compile(r""" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
+# The ASCII characters that are white space for Python but not for tiktoken.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> bytes:
@@ -82,7 +84,7 @@ def _classes() -> tuple[frozenset[str], regex.Pattern]:
 
 def split_text(text: str) -> list[str]:
     """The pieces of a text, which joined give the text."""
-    if text.isascii():
+    if text.isascii() and not any(c in text for c in _SEPARATORS):
         return _FAST.findall(text)
     agreed, exact = _classes()
     return (_FAST if agreed.issuperset(text) else exact).findall(text)

@@ -6,7 +6,7 @@ from spokeshop.llm import bpe, token_trees
 from spokeshop.llm.pretokens import read_vocabulary, text_encoding
 
 # Odd texts made up for the tests: empty, NULL, one endless word, contractions, scripts, control characters.
-TEXTS = ["", None, "a" * 50_000, "it's we'LL _x__ ½ ٣٤ 汉字 x࢏y  \n\n  z ", " " * 50, "\x00 a\x00b", "don''t '''s", "it's we'LL _x__"]
+TEXTS = ["", None, "a" * 50_000, "it's we'LL _x__ ½ ٣٤ 汉字 x࢏y  \n\n  z ", " " * 50, "\x00 a\x00b", "\x1f's a\x1c \x1d\x1e\n b", "don''t '''s", "it's we'LL _x__"]
 
 
 def test_encoding_equals_the_library_and_decodes_exactly(spark):
