@@ -2,7 +2,9 @@
 
 Every document is measured; the measures of each language and source are summarised in
 mergeable quantile sketches; and a document is dropped when a measure lies far above what is
-usual where it comes from. Sources with few documents use the merged sketch of their language.
+usual where it comes from. What is usual is read from the lower part of a distribution, which
+stays clean when up to three quarters of a source are bad. The fewer documents a source has, the
+more its language counts.
 Everything is built-in Spark functions; a source is summarised on each partition before its
 sketches are merged, so one with most of the corpus is no hot spot.
 """
@@ -22,10 +24,11 @@ WINDOW = 8
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure is too high above median + ``spreads`` x (75th percentile - median).
+    """A measure is too high above median + ``spreads`` x (25th percentile - 10th percentile).
 
     The spread counts as ``least_spread`` at least, so a source that hardly varies does not
-    lose documents over small differences.
+    lose documents over small differences. The median counts as two spreads above the 25th
+    percentile at most, so bad documents do not raise it even where they are the majority.
     """
 
     measure: str
@@ -40,7 +43,7 @@ RULES = (
     Rule("word_length", 8, 0.5),
     Rule("echo_share", 6, 0.05),
 )
-SMALL_SOURCE = 200
+LANGUAGE_ROWS = 30
 SKETCH_SIZE = 400
 
 # Hashes of the runs of eight words, in text order, built from hashes of four-word runs.
@@ -95,12 +98,13 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def thresholds(measured: DataFrame, rules: tuple[Rule, ...] = RULES, small_source: int = SMALL_SOURCE) -> DataFrame:
+def thresholds(measured: DataFrame, rules: tuple[Rule, ...] = RULES, language_rows: int = LANGUAGE_ROWS) -> DataFrame:
     """The highest accepted value of every rule's measure per (lang, source), from documents that
     passed the basic checks.
 
-    Each source has a quantile sketch per measure. Sources with fewer than ``small_source``
-    documents take the sketch merged over their language.
+    Each source has a quantile sketch per measure. Its median and spread are averaged with those
+    of the sketch merged over its language, weighted by its documents and, for the language,
+    as ``language_rows`` documents.
     """
     names = [r.measure for r in rules]
     sketches = staged(
@@ -109,10 +113,14 @@ def thresholds(measured: DataFrame, rules: tuple[Rule, ...] = RULES, small_sourc
             *(F.expr(f"kll_sketch_agg_double({m}, {SKETCH_SIZE})").alias(m) for m in names)), "quality")
     languages = sketches.groupBy("lang").agg(*(F.expr(f"kll_merge_agg_double({m})").alias(f"all_{m}") for m in names))
 
+    def highest(rule: Rule, sketch: str) -> str:
+        low, quarter, middle = (f"kll_sketch_get_quantile_double({sketch}, {q}D)" for q in (0.1, 0.25, 0.5))
+        spread = f"greatest({quarter} - {low}, {rule.least_spread})"
+        return f"(least({middle}, {quarter} + 2 * {spread}) + {rule.spreads} * {spread})"
+
     def limit(rule: Rule) -> str:
-        sketch = f"if(n < {small_source}, all_{rule.measure}, {rule.measure})"
-        middle, upper = (f"kll_sketch_get_quantile_double({sketch}, {q}D)" for q in (0.5, 0.75))
-        return f"{middle} + {rule.spreads} * greatest({upper} - {middle}, {rule.least_spread}) as max_{rule.measure}"
+        own, language = highest(rule, rule.measure), highest(rule, f"all_{rule.measure}")
+        return f"(n * {own} + {language_rows} * {language}) / (n + {language_rows}) as max_{rule.measure}"
 
     return sketches.alias("s").join(languages.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang"))).selectExpr(
         "s.lang", "s.source", *map(limit, rules))

@@ -19,6 +19,23 @@ def test_quality_measures_and_verdicts(spark):
     assert out[23].n_repeat_words == 32 and out[0].n_repeat_words == 0
 
 
+def test_bad_documents_do_not_raise_their_own_limit(spark):
+    # Texts made up for the test: clean ones, and bad ones in which every word ends in symbols.
+    bad = " ".join(f"word{i}##" for i in range(40))
+    sources = {("en", "good"): (300, 0), ("en", "few"): (199, 60), ("en", "more"): (200, 60), ("en", "most"): (400, 260), ("de", "only"): (250, 100)}
+    rows = [(i < n_bad, bad if i < n_bad else CLEAN, *key) for key, (n, n_bad) in sources.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "bad boolean, text string, lang string, source string")
+    assert quality.judge(quality.measure(docs)).filter("kept = bad").count() == 0
+
+
+def test_a_source_of_another_kind_keeps_its_documents(spark):
+    # Texts made up for the test: prose, and code in which symbols are usual.
+    code = [" ".join(f"word{i}" + "#" * (i < 20 + k % 17) for i in range(40)) for k in range(200)]
+    rows = [(CLEAN, "en", "prose")] * 800 + [(t, "en", "code") for t in code]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    assert quality.judge(quality.measure(docs)).filter("not kept").count() == 0
+
+
 def test_personal_data_offsets_and_masks(spark):
     # Made-up addresses and numbers.
     text = "é a@b.c.+x@e.f, 1.2.3.4 9.9.9.999 pay 4111 1111 1111 1111 or +1 (640) 555-0953"
