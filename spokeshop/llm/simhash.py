@@ -11,7 +11,8 @@ A posting of many fingerprints (one text in very many slightly different copies)
 too many pairs. Its members are linked through meeting points instead: two fingerprints differ
 in at most two bits exactly if both are within one bit of a common value, so each member goes
 to itself and its 64 one-bit neighbours, and all that meet there are linked. That is exact and
-grows with the number of members, not with its square.
+grows with the number of members, not with its square. For links of one bit, each member is
+linked to those of its one-bit neighbours that exist.
 """
 
 from __future__ import annotations
@@ -91,9 +92,13 @@ def similar_fingerprints(values: DataFrame, max_distance: int = 2, posting_pairs
 
     reach = [0, *(1 << i for i in range(63)), -(1 << 63)]
     meeting = F.explode(F.array(*(F.col("fingerprint").bitwiseXOR(F.lit(m)) for m in reach)))
+    crowded = index.filter(F.col("members") > posting_pairs).select("fingerprint").distinct()
+    if max_distance < 2:
+        neighbours = crowded.select(F.col("fingerprint").alias("a"), meeting.alias("b")).filter("a < b")
+        near = neighbours.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+        return verified.unionByName(near.join(crowded.select(F.col("fingerprint").alias("b")), "b", "left_semi").select("a", "b"))
     met = (
-        index.filter(F.col("members") > posting_pairs).select("fingerprint").distinct()
-        .select("fingerprint", meeting.alias("point"))
+        crowded.select("fingerprint", meeting.alias("point"))
         .groupBy("point").agg(F.min("fingerprint").alias("a"), F.collect_set("fingerprint").alias("all"))
         .filter(F.size("all") > 1).select("a", F.explode("all").alias("b"))
         .filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))

@@ -30,6 +30,12 @@ def test_similar_fingerprints_connect_like_all_pairs(spark):
         assert [roots.get(v, v) for v in values] == wanted
 
 
+def test_one_bit_links_survive_large_postings(spark):
+    rows = spark.createDataFrame([(v,) for v in (0b1000, 0b1100, 0b1101, 0b0101)], "fingerprint long")
+    links = lambda distance: {tuple(sorted(r)) for r in simhash.similar_fingerprints(rows, distance, posting_pairs=1).collect()}
+    assert links(1) == {(0b1000, 0b1100), (0b1100, 0b1101), (0b0101, 0b1101)} and links(0) == set()
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven eight nine ten"
     rows = [(3, text), (2, text), (2, text), (7, ""), (8, None), (9, "quite another text"), (None, "alone with no key")]
