@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshop.llm import bpe, mixing, near_vectors, personal_data, quality, repeats, sharding, simhash, toxicity
+from spokeshop.llm import bpe, mixing, near_vectors, personal_data, quality, repeats, runs, sharding, simhash, toxicity
 from spokeshop.llm.pretokens import read_vocabulary
 from spokeshop.llm.tables import read_documents, table_path
 
@@ -107,3 +107,16 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings with equal labels and a cosine of 0.93 or more."""
     found = near_vectors.near_vectors(spark.read.parquet(table_path(folder, "embeddings")), 0.93)
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, and digests of all its runs and of the text without their repeats."""
+    found = runs.collapse_runs(documents)
+    line = lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n"))
+    by_strength = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    return found.withColumn("best", by_strength).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
