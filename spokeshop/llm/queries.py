@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshop.llm import bpe, mixing, near_vectors, personal_data, quality, repeats, runs, sharding, simhash, toxicity
+from spokeshop.llm import archives, bpe, mixing, near_vectors, personal_data, quality, repeats, runs, sharding, simhash, toxicity
 from spokeshop.llm.pretokens import read_vocabulary
 from spokeshop.llm.tables import read_documents, table_path
 
@@ -120,3 +120,11 @@ def run_digests(documents: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC files, read the files back and tell what each record holds."""
+    index = archives.write_archives(spark.read.parquet(table_path(folder, "pages")))
+    return archives.read_records(index).select(
+        archives.page_key("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        archives.page_key("refers_to").cast("long").alias("refers_to"))

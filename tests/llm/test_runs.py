@@ -16,8 +16,8 @@ def all_runs(words, min_length, min_exponent):
             j = i
             while j + q < n and words[j] == words[j + q]:
                 j += 1
-            smaller = any(all(words[k] == words[k + p] for k in range(i, j + q - p)) for p in range(1, q))
-            if j > i and j + q - i >= max(min_length, min_exponent * q) and not smaller:
+            if j > i and j + q - i >= max(min_length, min_exponent * q) and not any(
+                    all(words[k] == words[k + p] for k in range(i, j + q - p)) for p in range(1, q)):
                 found.append((i, j + q - i, q))
             i = j + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
