@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshop.llm import archives, bpe, mixing, near_vectors, personal_data, quality, repeats, runs, sharding, simhash, toxicity
+from spokeshop.llm import archives, bpe, mixing, near_vectors, personal_data, quality, ranked_search, repeats, runs, sharding, simhash, toxicity
 from spokeshop.llm.pretokens import read_vocabulary
 from spokeshop.llm.tables import read_documents, table_path
 
@@ -128,3 +128,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archives.read_records(index).select(
         archives.page_key("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         archives.page_key("refers_to").cast("long").alias("refers_to"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find benchmark passages in the corpus."""
+    index = ranked_search.build_index(read_documents(spark, folder))
+    found = ranked_search.search(index, spark.read.parquet(table_path(folder, "benchmark")), 20)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
