@@ -31,6 +31,7 @@ from spokeshop.session import run_folder
 
 FRAME_BYTES = 1 << 20
 FILE_BYTES = 256 << 20
+FRAMES_A_TASK = 64
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A record's identifier and those it refers to are URIs made from the page's key.
@@ -221,9 +222,11 @@ def read_records(index: DataFrame) -> DataFrame:
             if found:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
+    # An index is small beside the records it names, so its own size must not decide on the tasks.
+    frames = index.select("file", "frame").distinct().count()
     return (
-        index.select("file", "frame", "offset").repartition("file", "frame").sortWithinPartitions("file", "frame", "offset")
-        .mapInArrow(read, RECORDS)
+        index.select("file", "frame", "offset").repartition(max(1, -(-frames // FRAMES_A_TASK)), "file", "frame")
+        .sortWithinPartitions("file", "frame", "offset").mapInArrow(read, RECORDS)
     )
 
 
