@@ -10,11 +10,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from spokeshop.plans import analytics, changes, checks, insights, loading, reports, rules, suite
+from spokeshop.plans import analytics, changes, checks, history, insights, loading, reports, rules, suite, workshop
 from spokeshop.session import build_session
 from spokeshop.streaming import requests, views
 
-MODULES = [reports, rules, checks, changes, loading, analytics, insights, suite, requests, views]
+MODULES = [reports, rules, checks, changes, loading, analytics, history, insights, suite, workshop, requests, views]
 
 
 def jobs() -> dict:

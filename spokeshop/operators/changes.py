@@ -7,13 +7,14 @@ returned with the rule they broke, in the order rules are checked.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeshop.functions import canonical_text, plain_phone_digits, trim_space, valid_personal_id
-from spokeshop.schema import FOREIGN_KEYS, TABLES, Table
+from spokeshop.schema import FOREIGN_KEYS, TABLES, Table, children_of, foreign_keys_of, load_order
 
 
 def first_broken_rule(df: DataFrame, rules: Sequence[tuple[str, Column]], rule_col: str = "rule") -> DataFrame:
@@ -97,6 +98,49 @@ def _status(rule_col: str = "rule", ok: str = "inserted") -> Column:
     return F.when(F.col(rule_col).isNull(), F.lit(ok)).otherwise(F.lit("rejected"))
 
 
+# What a table's guard refuses in a new row, with the name of the rule.
+GUARDS: dict[str, Callable[[], tuple[str, Column]]] = {
+    "customers": lambda: ("guard_customer_id", ~F.coalesce(valid_personal_id("customer_id"), F.lit(False))),
+    "repair_jobs": lambda: ("guard_job_duration", F.datediff("end_date", "start_date") > F.lit(3)),
+}
+
+
+def judge_new_rows(table: str, rows: DataFrame, existing: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct new rows of any shop table with the first rule each breaks, NULL for those to insert.
+
+    The rules are the table's guard, filled required columns, string lengths, keys that are unique
+    among the new rows and not taken by ``existing`` ones, and references that find a row of
+    ``parents``. A parent table that is not given is not checked.
+    """
+    spec = TABLES[table]
+    guard = [GUARDS[table]()] if table in GUARDS else []
+    ruled = first_broken_rule(rows.select(*spec.names).distinct(), [*guard, null_rule(spec.required), *too_long_rules(spec)])
+    ruled = reject_duplicate_keys(ruled, spec.key)
+    ruled = reject_existing_keys(ruled, existing, spec.key)
+    for fk in foreign_keys_of(table):
+        if fk.parent in parents:
+            ruled = reject_orphans(ruled, parents[fk.parent], fk.columns)
+    return ruled
+
+
+def insert_new_rows(batch: Mapping[str, DataFrame], existing: Mapping[str, DataFrame],
+                    persist: Callable[[dict[str, DataFrame]], dict[str, DataFrame]]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Insert rows into any of the shop's tables, parents before children.
+
+    ``existing`` holds the tables as they are and is not checked itself: its keys are taken and its
+    rows are parents. ``persist`` stores judged tables that don't depend on each other and returns them
+    read back. Returns (tables with the inserted rows, judged rows with their rule) for the tables of the batch.
+    """
+    tables, judged = dict(existing), {}
+    for group in load_order(batch):
+        done = persist({name: judge_new_rows(name, batch[name], existing[name], tables) for name in group})
+        judged |= done
+        for name, rows in done.items():
+            names = TABLES[name].names
+            tables[name] = existing[name].select(*names).unionByName(rows.filter(F.col("rule").isNull()).select(*names))
+    return {name: tables[name] for name in judged}, judged
+
+
 def insert_positional(rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Insert (customer_id, email) tuples given in schema order into customers.
 
@@ -218,15 +262,46 @@ def foreign_phone_predicate() -> Column:
     return plain_phone_digits("phone_number").isNull() & F.col("phone_number").isNotNull()
 
 
+def _all(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def rows_in_use(tables: Mapping[str, DataFrame], table: str, rows: DataFrame) -> DataFrame | None:
+    """Keys of ``rows`` that cannot be deleted because a row that would stay refers to them.
+
+    References that cascade do not hold a row, unless the row they would delete is itself held.
+    NULL when no given table can hold any row.
+    """
+    held = []
+    for fk in children_of(table):
+        if fk.child not in tables:
+            continue
+        columns = list(fk.columns)
+        naming = tables[fk.child].join(rows.select(*columns).distinct(), columns, "left_semi")
+        if fk.cascade:
+            below = rows_in_use(tables, fk.child, naming)
+            if below is None:
+                continue
+            naming = naming.join(below, list(TABLES[fk.child].key), "left_semi")
+        held.append(naming.select(*columns))
+    return _all(held).distinct() if held else None
+
+
 def delete_cascade(tables: Mapping[str, DataFrame], table: str, where: Column) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Delete matching rows of ``table`` and, through cascading foreign keys, their children.
 
-    Returns (kept tables, removed rows) for every table touched. Children are found with
+    A matching row stays, with its children, if a reference that does not cascade would lose its
+    parent. Returns (kept tables, removed rows) for every table touched. Children are found with
     one semi join per cascading foreign key, parents first, so no child row is left
     pointing at a deleted parent.
     """
-    removed = {table: tables[table].filter(F.coalesce(where, F.lit(False)))}
-    kept = {table: tables[table].filter(~F.coalesce(where, F.lit(False)))}
+    matching, others = (tables[table].filter(test) for test in (F.coalesce(where, F.lit(False)), ~F.coalesce(where, F.lit(False))))
+    held, key = rows_in_use(tables, table, matching), list(TABLES[table].key)
+    if held is None:
+        removed, kept = {table: matching}, {table: others}
+    else:
+        removed = {table: matching.join(held, key, "left_anti").select(*others.columns)}
+        kept = {table: others.unionByName(matching.join(held, key, "left_semi"))}
     for fk in FOREIGN_KEYS:
         if not fk.cascade or fk.parent not in removed or fk.child not in tables:
             continue
@@ -239,6 +314,42 @@ def delete_cascade(tables: Mapping[str, DataFrame], table: str, where: Column) -
     return kept, removed
 
 
+def delete_unused(tables: Mapping[str, DataFrame], table: str) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, deleted rows) of a table whose rows go when no given child table refers to them."""
+    children = [fk for fk in children_of(table) if fk.child in tables]
+    used = _all([tables[fk.child].select(*fk.columns) for fk in children]).distinct()
+    key = list(TABLES[table].key)
+    return tables[table].join(used, key, "left_semi"), tables[table].join(used, key, "left_anti")
+
+
+def discontinue(tables: Mapping[str, DataFrame], listed: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Take listed bikes and parts out of the catalog, then makers that nothing refers to any more.
+
+    ``listed`` maps 'bikes' and 'parts' to the codes to discontinue. Their compatibility rows go in any case;
+    a product that a repair job or line names stays and is reported as 'blocked'. Returns (the reduced
+    catalog tables, a report with one row per listed product and deleted maker).
+    """
+    kept = dict(tables)
+    codes = {name: rows.select(*TABLES[name].key).distinct() for name, rows in listed.items()}
+    for name, gone in codes.items():
+        kept["compatibility"] = kept["compatibility"].join(gone, gone.columns, "left_anti").select(*TABLES["compatibility"].names)
+    reports = []
+    for name, gone in codes.items():
+        code, = gone.columns
+        named = tables["compatibility"].groupBy(code).agg(F.count(F.lit(1)).alias("compatibility_rows"))
+        held = rows_in_use(kept, name, gone).withColumn("held", F.lit(True))
+        judged = gone.join(held, code, "left").join(named, code, "left")
+        reports.append(judged.select(
+            F.lit(name).alias("table_name"), F.col(code).alias("key_value"),
+            F.when(F.col("held"), "blocked").otherwise("deleted").alias("status"),
+            F.coalesce("compatibility_rows", F.lit(0)).cast("long").alias("compatibility_rows")))
+        kept[name] = tables[name].join(judged.filter(F.col("held").isNull()), code, "left_anti").select(*TABLES[name].names)
+    kept["manufacturers"], makers = delete_unused({n: kept[n] for n in ("manufacturers", "bikes", "parts")}, "manufacturers")
+    reports.append(makers.select(F.lit("manufacturers").alias("table_name"), F.col("manufacturer_id").alias("key_value"),
+                                 F.lit("deleted").alias("status"), F.lit(0).cast("long").alias("compatibility_rows")))
+    return {name: kept[name] for name in ("manufacturers", "bikes", "parts", "compatibility")}, _all(reports)
+
+
 def upsert_accumulate(target: DataFrame, delta: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
     """Insert delta rows with new keys and add delta measures to existing keys.
 

@@ -20,11 +20,11 @@ from spokeshop.operators.changes import (
     reject_orphans,
     too_long_rules,
 )
-from spokeshop.schema import TABLES, foreign_keys_of
+from spokeshop.schema import TABLES, foreign_keys_of, load_order
 
 LOAD_RULES = ("not_null", "too_long", "duplicate_key", "foreign_key")
 
-Persist = Callable[[DataFrame, str], DataFrame]
+Persist = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
 
 def check_table(rows: DataFrame, name: str, loaded: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,18 +42,16 @@ def check_table(rows: DataFrame, name: str, loaded: Mapping[str, DataFrame]) ->
 def load_tables(raw: Mapping[str, DataFrame], persist: Persist) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Check and load every table parents first.
 
-    ``persist(df, name)`` stores an intermediate result and returns it read back; children
-    are checked against their parents' stored rows, so each table's plan stays short.
+    ``persist`` stores checked tables that don't depend on each other and returns them read back;
+    children are checked against their parents' stored rows, so each table's plan stays short.
     Returns (loaded tables, checked rows with their rule).
     """
     loaded: dict[str, DataFrame] = {}
     checked: dict[str, DataFrame] = {}
-    for name in TABLES:
-        if name not in raw:
-            continue
-        ruled = persist(check_table(raw[name], name, loaded), f"checked_{name}")
-        checked[name] = ruled
-        loaded[name] = ruled.filter(F.col("rule").isNull()).select(*TABLES[name].names)
+    for group in load_order(raw):
+        checked |= persist({name: check_table(raw[name], name, loaded) for name in group})
+        for name in group:
+            loaded[name] = checked[name].filter(F.col("rule").isNull()).select(*TABLES[name].names)
     return loaded, checked
 
 
@@ -90,3 +88,13 @@ def load_summary(raw: Mapping[str, DataFrame], checked: Mapping[str, DataFrame])
         F.sum("l").cast("long").alias("rows_loaded"),
         F.sum("x").cast("long").alias("rows_rejected"),
     )
+
+
+def outcome_counts(judged: Mapping[str, DataFrame]) -> DataFrame:
+    """Inserted and rejected rows per table of judged rows; a table without rows has zeros."""
+    frames = [df.select(F.lit(name).alias("table_name"), F.col("rule").isNull().alias("inserted")) for name, df in judged.items()]
+    spark = frames[0].sparkSession
+    outcomes = spark.createDataFrame([(name, None) for name in judged], "table_name string, inserted boolean")
+    for f in frames:
+        outcomes = outcomes.unionByName(f)
+    return outcomes.groupBy("table_name").agg(F.count_if("inserted").alias("rows_inserted"), F.count_if(~F.col("inserted")).alias("rows_rejected"))

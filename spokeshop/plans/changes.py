@@ -6,14 +6,17 @@ folder by default), never over its input, and returns its per-row report.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeshop.functions import valid_personal_id
-from spokeshop.operators import changes
+from spokeshop.operators import changes, identity
 from spokeshop.operators.jobs import LINE_COLUMNS, distinct_lines
+from spokeshop.operators.loading import outcome_counts, quarantine
 from spokeshop.operators.rules import distinct_requests
-from spokeshop.plans.outputs import out_folder, write
+from spokeshop.plans.outputs import out_folder, write, write_together
 from spokeshop.schema import TABLES
 from spokeshop.sources import read_table, read_tables
 
@@ -57,6 +60,22 @@ def append_jobs(spark: SparkSession, batch: DataFrame, existing: DataFrame, cust
     return report
 
 
+def insert_new_records(spark: SparkSession, batch: Mapping[str, DataFrame], existing: Mapping[str, DataFrame],
+                       out: str | None = None, strict: bool = False) -> DataFrame:
+    """Insert new rows into several tables at once, parents first; count the inserted and rejected rows of each.
+
+    Writes every table of the batch with its inserted rows appended to ``<out>/<table>.parquet`` and the
+    rejected rows with their table and rule to ``<out>/quarantine.parquet``. With ``strict`` no table is
+    written when any row breaks a rule.
+    """
+    folder = out_folder(spark, "insert_new_records", out)
+    tables, judged = changes.insert_new_rows(batch, existing, lambda rows: write_together(rows, f"{folder}/judged"))
+    rejected = quarantine(judged)
+    refuse_if_any(rejected, F.lit(True), strict)
+    write_together({**tables, "quarantine": rejected}, folder)
+    return outcome_counts(judged).select("table_name", "rows_inserted", "rows_rejected")
+
+
 def update_column(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Normalize every email to trimmed lower case."""
     folder = out_folder(spark, "update_column", out)
@@ -128,6 +147,32 @@ def delete_cascade(spark: SparkSession, path: str, out: str | None = None) -> Da
     )
 
 
+ID_TABLES = ["customers", "customer_names", "phone_numbers", "addresses", "repair_jobs", "repair_parts", "part_requests"]
+
+
+def repair_customer_ids(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Correct malformed personal IDs in all seven tables that hold them; report every such ID.
+
+    An ID is changed in all tables or in none, so no row loses its parent. Writes the tables and the report.
+    """
+    folder = out_folder(spark, "repair_customer_ids", out)
+    t = read_tables(spark, path, ID_TABLES)
+    report = write(identity.id_corrections(t), folder, "report")
+    write_together({name: identity.replace_ids(df, report) for name, df in t.items()}, folder)
+    return report
+
+
+def discontinue_products(spark: SparkSession, tables: Mapping[str, DataFrame], listed: Mapping[str, DataFrame],
+                         out: str | None = None) -> DataFrame:
+    """Take listed bikes and parts out of the catalog unless repairs refer to them; report each one.
+
+    Writes the reduced manufacturers, bikes, parts and compatibility tables, and the report.
+    """
+    folder = out_folder(spark, "discontinue_products", out)
+    kept, report = changes.discontinue(tables, listed)
+    return write_together({**kept, "report": report}, folder)["report"]
+
+
 def upsert_accumulate(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Merge every add-part request, unchecked, into the repair lines as a quantity delta."""
     folder = out_folder(spark, "upsert_accumulate", out)
@@ -226,3 +271,14 @@ FROM (SELECT customer_id, bike_code, start_date, end_date, part_code, quantity F
       FROM (SELECT DISTINCT * FROM part_requests) WHERE part_code IS NOT NULL)
 GROUP BY ALL
 """
+
+REPAIR_CUSTOMER_IDS_SQL = f"""
+WITH held AS ({" UNION ALL ".join(f"SELECT customer_id FROM {t}" for t in ID_TABLES)}),
+ids AS (SELECT customer_id AS id, COUNT(*) AS n FROM held WHERE customer_id IS NOT NULL GROUP BY 1),
+bad AS (SELECT id, n, {_TRIM.format(c='id')} AS short FROM ids WHERE NOT regexp_full_match(id, '[0-9]{{6}}-[0-9]{{4}}')),
+fixed AS (SELECT id, n, CASE WHEN regexp_full_match(short, '[0-9]{{10}}') THEN left(short, 6) || '-' || right(short, 4) ELSE short END AS new FROM bad),
+judged AS (SELECT *, CASE WHEN NOT regexp_full_match(new, '[0-9]{{6}}-[0-9]{{4}}') THEN 'invalid'
+                          WHEN new IN (SELECT id FROM ids) OR EXISTS (SELECT 1 FROM fixed o WHERE o.new = f.new AND o.id <> f.id) THEN 'taken'
+                          ELSE 'changed' END AS status FROM fixed f)
+SELECT id AS old_id, CASE WHEN status = 'changed' THEN new ELSE id END AS customer_id, status, n::BIGINT AS row_count FROM judged
+"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeshop.operators import loading
-from spokeshop.plans.outputs import out_folder, write
+from spokeshop.plans.outputs import out_folder, write, write_together
 from spokeshop.schema import SHOP_TABLES, TABLES, foreign_keys_of
-from spokeshop.sources import read_tables, write_tables
+from spokeshop.sources import read_tables
 
 
 def load_shop_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -19,8 +19,8 @@ def load_shop_tables(spark: SparkSession, path: str, out: str | None = None) ->
     """
     folder = out_folder(spark, "load_shop_tables", out)
     raw = read_tables(spark, path, SHOP_TABLES)
-    loaded, checked = loading.load_tables(raw, lambda df, name: write(df, f"{folder}/staging", name))
-    write_tables(loaded, f"{folder}/tables")
+    loaded, checked = loading.load_tables(raw, lambda tables: write_together(tables, f"{folder}/staging"))
+    write_together(loaded, f"{folder}/tables")
     write(loading.quarantine(checked), folder, "quarantine")
     return write(loading.load_summary(raw, checked), folder, "summary")
 

@@ -5,14 +5,17 @@ Both write every result to its own folder and return one summary row per written
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeshop.functions import valid_personal_id
 from spokeshop.operators import changes, reports
-from spokeshop.plans.outputs import out_folder, write
+from spokeshop.plans.changes import insert_new_records
+from spokeshop.plans.outputs import out_folder, write_together
 from spokeshop.schema import SHOP_TABLES, TABLES
-from spokeshop.sources import read_tables, register_views
+from spokeshop.sources import read_table, read_tables, register_views
 
 REPORT_TABLES = ["manufacturers", "bikes", "parts", "compatibility", "repair_jobs", "repair_parts"]
 
@@ -55,14 +58,14 @@ def shop_report_suite(spark: SparkSession, path: str, out: str | None = None) ->
     session = spark.newSession()
     t = read_tables(session, path, REPORT_TABLES)
     register_shop_views(session, t)
-    written = [("report", name, write(df, f"{folder}/reports", name)) for name, df in standard_reports(t).items()]
     views = {v: session.table(v) for v in ("repair_counts", "max_repairs_per_type", "ranked_top_bikes")}
-    written += [("view", name, write(df, f"{folder}/views", name)) for name, df in views.items()]
+    written = [("report", *item) for item in write_together(standard_reports(t), f"{folder}/reports").items()]
+    written += [("view", *item) for item in write_together(views, f"{folder}/views").items()]
     return _summary(spark, written)
 
 
 def scripted_changes(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The shop's change sequence over whole tables, in order.
+    """The updates and deletes of the shop's change sequence over whole tables, in order.
 
     Emails are trimmed and lower-cased; phone numbers get their plain '+45' form where that
     breaks no key; address countries get their canonical spelling where the zip code and
@@ -87,11 +90,26 @@ def scripted_changes(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def apply_shop_changes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Run the change sequence, write the changed tables, then the reports over them."""
+    """Run the updates and deletes of the change sequence over a folder of tables, then the reports."""
+    return change_shop(spark, read_tables(spark, path, SHOP_TABLES), {}, out)
+
+
+def change_shop(spark: SparkSession, tables: Mapping[str, DataFrame], new: Mapping[str, DataFrame],
+                out: str | None = None) -> DataFrame:
+    """Insert new rows, run the scripted updates and deletes, write the tables, and report on them.
+
+    ``new`` maps any of the nine tables that the shop inserts into to its new rows; those that break a rule
+    go to ``<out>/inserts/quarantine.parquet``.
+    """
     folder = out_folder(spark, "apply_shop_changes", out)
-    t = read_tables(spark, path, SHOP_TABLES)
-    changed = {name: write(df, f"{folder}/tables", name) for name, df in scripted_changes(t).items()}
-    written = [("table", name, df) for name, df in changed.items()]
-    written += [("report", name, write(df, f"{folder}/reports", name))
-                for name, df in standard_reports(changed).items()]
-    return _summary(spark, written)
+    t = dict(tables)
+    if new:
+        inserted = insert_new_records(spark, new, tables, f"{folder}/inserts")
+        t |= {name: read_table(spark, f"{folder}/inserts", name) for name in new}
+    changed = write_together(scripted_changes(t), f"{folder}/tables")
+    results = write_together(standard_reports(changed), f"{folder}/reports")
+    summary = _summary(spark, [*(("table", *item) for item in changed.items()), *(("report", *item) for item in results.items())])
+    if not new:
+        return summary
+    return summary.unionByName(inserted.select(
+        F.lit("insert").alias("kind"), F.col("table_name").alias("name"), F.col("rows_inserted").alias("rows")))

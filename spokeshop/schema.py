@@ -6,6 +6,7 @@ one description. Tables are listed parents first.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -200,7 +201,31 @@ PART_REQUESTS = Table(
     ("seq",),
 )
 
-ALL_TABLES: dict[str, Table] = {**TABLES, PART_REQUESTS.name: PART_REQUESTS}
+# Dated records: earlier prices, loads of the bikes and customers tables, and promised ends.
+PART_PRICES = Table(
+    "part_prices",
+    (_text("part_code", PART_CODE), Column("unit_price", I), Column("valid_from", D), Column("valid_to", D)),
+    ("part_code", "valid_from"),
+)
+BIKES_HISTORY = Table(
+    "bikes_history",
+    (_text("bike_code", BIKE_CODE), Column("loaded_on", D), *TABLES["bikes"].columns[1:]),
+    ("bike_code", "loaded_on"),
+)
+CUSTOMER_LOADS = Table(
+    "customer_loads",
+    (_text("customer_id", CUSTOMER_ID), _text("email"), Column("loaded_on", D)),
+    ("customer_id", "email", "loaded_on"),
+)
+JOB_PLANS = Table(
+    "job_plans",
+    (_text("customer_id", CUSTOMER_ID), _text("bike_code", BIKE_CODE), Column("start_date", D), Column("planned_end", D)),
+    ("customer_id", "bike_code", "start_date"),
+)
+
+ALL_TABLES: dict[str, Table] = {
+    **TABLES, **{t.name: t for t in (PART_REQUESTS, PART_PRICES, BIKES_HISTORY, CUSTOMER_LOADS, JOB_PLANS)}
+}
 
 
 def foreign_keys_of(child: str) -> list[ForeignKey]:
@@ -209,3 +234,14 @@ def foreign_keys_of(child: str) -> list[ForeignKey]:
 
 def children_of(parent: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.parent == parent]
+
+
+def load_order(names: Iterable[str]) -> list[list[str]]:
+    """The tables in groups such that each group's parents are in earlier groups."""
+    wanted = set(names)
+    waiting, groups = [n for n in TABLES if n in wanted], []
+    while waiting:
+        ready = [n for n in waiting if not any(fk.parent in waiting for fk in foreign_keys_of(n))]
+        groups.append(ready)
+        waiting = [n for n in waiting if n not in ready]
+    return groups
