@@ -210,46 +210,60 @@ def respecify_hybrids(bikes: DataFrame) -> DataFrame:
     return out.select(*spec.names)
 
 
-def tidy_phone_numbers(phone_numbers: DataFrame) -> DataFrame:
-    """Rewrite numbers to '+45' and eight digits, refusing changes that collide on the key."""
-    rows = phone_numbers.select("customer_id", "phone_number").distinct()
-    digits = plain_phone_digits("phone_number")
-    proposed = rows.withColumn("old_number", F.col("phone_number")).withColumn(
-        "proposed", F.coalesce(F.concat(F.lit("+45"), digits), F.col("phone_number"))
-    ).withColumn("changes", F.coalesce(F.col("proposed") != F.col("old_number"), F.lit(False)))
-    collisions = (
-        proposed.filter(F.col("proposed").isNotNull())
-        .groupBy("customer_id", "proposed").agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1).select("customer_id", "proposed", F.lit(True).alias("_collides"))
+def _change_status(refused: Column) -> Column:
+    return F.when(refused, F.lit("refused")).when(F.col("changes"), F.lit("changed")).otherwise(F.lit("unchanged"))
+
+
+def change_key_column(df: DataFrame, table: str, column: str, new: Column) -> DataFrame:
+    """Set part of a table's key, refusing changes that would give two distinct rows one key.
+
+    All colliding changes are refused, also those that meet a row that does not change. Returns the
+    table's distinct rows with ``old_value``, the value before, and status.
+    """
+    spec = TABLES[table]
+    rows = df.select(*spec.names).distinct().withColumn("old_value", F.col(column)).withColumn("proposed", new)
+    rows = rows.withColumn("changes", F.coalesce(F.col("proposed") != F.col("old_value"), F.lit(False)))
+    proposed_key = [c for c in spec.key if c != column] + ["proposed"]
+    shared = (
+        rows.filter(F.col("proposed").isNotNull()).groupBy(*proposed_key).agg(F.count(F.lit(1)).alias("sharing"))
+        .filter("sharing > 1")
     )
-    judged = proposed.join(collisions, ["customer_id", "proposed"], "left")
-    refused = F.col("changes") & F.coalesce(F.col("_collides"), F.lit(False))
-    status = F.when(refused, F.lit("refused")).when(F.col("changes"), F.lit("changed")).otherwise(F.lit("unchanged"))
-    return judged.select(
-        "customer_id",
-        "old_number",
-        F.when(refused, F.col("old_number")).otherwise(F.col("proposed")).alias("phone_number"),
-        status.alias("status"),
+    refused = F.col("changes") & F.col("sharing").isNotNull()
+    return (
+        rows.join(shared, proposed_key, "left").withColumn("status", _change_status(refused))
+        .withColumn(column, F.when(refused, F.col("old_value")).otherwise(F.col("proposed")))
+        .select(*spec.names, "old_value", "status")
     )
 
 
+def change_reference(df: DataFrame, table: str, column: str, new: Column, parent: str, parents: DataFrame) -> DataFrame:
+    """Set one column of a foreign key on every row, refusing changes to a parent that does not exist.
+
+    Returns all rows, repeats included, with their status; refused ones keep their value. A changed reference with
+    a NULL in another column is refused as well.
+    """
+    spec, = (fk for fk in foreign_keys_of(table) if fk.parent == parent)
+    others = [c for c in spec.columns if c != column]
+    known = parents.select(*others, F.col(column).alias("proposed")).distinct().withColumn("known", F.lit(True))
+    rows = df.withColumn("proposed", new).withColumn("changes", F.coalesce(F.col("proposed") != F.col(column), F.lit(False)))
+    refused = F.col("changes") & F.col("known").isNull()
+    return (
+        rows.join(known, [*others, "proposed"], "left").withColumn("status", _change_status(refused))
+        .withColumn(column, F.when(F.col("status") == "changed", F.col("proposed")).otherwise(F.col(column)))
+        .select(*TABLES[table].names, "status")
+    )
+
+
+def tidy_phone_numbers(phone_numbers: DataFrame) -> DataFrame:
+    """Rewrite numbers to '+45' and eight digits, refusing changes that collide on the key."""
+    plain = F.coalesce(F.concat(F.lit("+45"), plain_phone_digits("phone_number")), F.col("phone_number"))
+    return change_key_column(phone_numbers, "phone_numbers", "phone_number", plain).select(
+        "customer_id", F.col("old_value").alias("old_number"), "phone_number", "status")
+
+
 def tidy_address_countries(addresses: DataFrame, zip_codes: DataFrame) -> DataFrame:
     """Set country to its canonical spelling unless the new (zip, country) pair is unknown."""
-    pairs = zip_codes.select("zip_code", F.col("country").alias("new_country")).distinct().withColumn("_known", F.lit(True))
-    proposed = addresses.withColumn("new_country", canonical_text("country")).withColumn(
-        "changes", F.coalesce(F.col("new_country") != F.col("country"), F.lit(False))
-    )
-    judged = proposed.join(pairs, ["zip_code", "new_country"], "left")
-    refused = F.col("changes") & (F.col("zip_code").isNull() | F.col("_known").isNull())
-    status = F.when(refused, F.lit("refused")).when(F.col("changes"), F.lit("changed")).otherwise(F.lit("unchanged"))
-    return judged.select(
-        "customer_id",
-        "street",
-        "civic_number",
-        "zip_code",
-        F.when(F.col("changes") & ~refused, F.col("new_country")).otherwise(F.col("country")).alias("country"),
-        status.alias("status"),
-    )
+    return change_reference(addresses, "addresses", "country", canonical_text("country"), "zip_codes", zip_codes)
 
 
 def delete_where(df: DataFrame, where: Column) -> DataFrame:

@@ -1,11 +1,11 @@
-"""One wide row per repair line, for sales and parts-usage analysis."""
+"""Wide rows per repair line and summed sales, for sales and parts-usage analysis."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeshop.functions import line_amount, to_cost
+from spokeshop.functions import canonical_text, line_amount, to_cost
 from spokeshop.operators.jobs import JOB_COLUMNS, distinct_jobs, distinct_lines
 
 ADDRESS_ORDER = ["street", "civic_number", "zip_code", "country"]
@@ -34,3 +34,32 @@ def repair_line_facts(repair_parts: DataFrame, repair_jobs: DataFrame, bikes: Da
         .select(*JOB_COLUMNS, "part_code", "quantity", F.coalesce("job_known", F.lit(False)).alias("job_known"), "bike_type",
                 "bike_maker", "part_maker", "country", "city", to_cost(line_amount("unit_price", "quantity")).alias("line_cost"))
     )
+
+
+DIMENSIONS = ["year", "country", "bike_type"]
+
+
+def repair_sales_cube(repair_jobs: DataFrame, repair_parts: DataFrame, parts: DataFrame, bikes: DataFrame,
+                      addresses: DataFrame) -> DataFrame:
+    """Jobs, customers, units and parts cost by year, country and bike type, with every subtotal.
+
+    ``level`` names the dimensions a row is summed by; the others are NULL in it. Jobs are summed per
+    customer first, so the eight levels are made from fewer rows.
+    """
+    lines = (
+        distinct_lines(repair_parts).join(parts.select("part_code", "unit_price"), "part_code", "left")
+        .groupBy(*JOB_COLUMNS).agg(F.sum(F.col("quantity").cast("long")).alias("units"), F.sum(line_amount("unit_price", "quantity")).alias("amount"))
+    )
+    types = bikes.select("bike_code", canonical_text("bike_type").alias("bike_type"))
+    places = first_addresses(addresses).select("customer_id", canonical_text("country").alias("country"))
+    per_customer = (
+        distinct_jobs(repair_jobs).join(lines, JOB_COLUMNS, "left").join(types, "bike_code", "left").join(places, "customer_id", "left")
+        .groupBy(F.year("start_date").alias("year"), "country", "bike_type", "customer_id")
+        .agg(F.count(F.lit(1)).alias("jobs"), F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    )
+    selected = F.concat_ws("+", *(F.when(F.grouping(d) == 0, d) for d in DIMENSIONS))
+    return per_customer.cube(*DIMENSIONS).agg(
+        selected.alias("selected"), F.sum("jobs").alias("jobs"), F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"), to_cost(F.coalesce(F.sum("amount"), F.lit(0)), 18).alias("parts_cost"),
+    ).filter("jobs > 0").select(
+        F.when(F.col("selected") == "", "total").otherwise(F.col("selected")).alias("level"), *DIMENSIONS, "jobs", "customers", "units", "parts_cost")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hmac
-from collections.abc import Mapping
+import secrets
+import string
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 import pandas as pd
@@ -49,15 +51,71 @@ def replace_ids(df: DataFrame, corrections: DataFrame) -> DataFrame:
     return df.filter(~malformed).unionByName(moved.select(*replaced))
 
 
-def with_pseudonyms(df: DataFrame, secret: bytes) -> DataFrame:
-    """Distinct rows with ``customer_ref`` in place of ``customer_id``.
+def keyed_reference(secret: bytes, spell: Callable[[bytes], str] = bytes.hex) -> Callable[[str], Column]:
+    """A column function that hides IDs behind a keyed hash (HMAC-SHA-256).
 
-    A reference is a keyed hash (HMAC-SHA-256) of the ID. IDs are few enough to try them all, so an
-    unkeyed hash would hide nothing. The hash runs in a pandas function because the key would show
-    in the query plan, and so in Spark's logs, if it were part of a SQL expression.
+    IDs are few enough to try them all, so an unkeyed hash would hide nothing. The hash runs in a pandas
+    function because the key would show in the query plan, and so in Spark's logs, if it were part of
+    a SQL expression.
     """
     @F.pandas_udf("string")
     def reference(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: hmac.digest(secret, i.encode(), "sha256").hex(), na_action="ignore")
+        return ids.map(lambda i: spell(hmac.digest(secret, i.encode(), "sha256")), na_action="ignore")
+
+    return reference
+
+
+def with_pseudonyms(df: DataFrame, secret: bytes) -> DataFrame:
+    """Distinct rows with ``customer_ref``, a keyed hash, in place of ``customer_id``."""
+    return df.select(keyed_reference(secret)("customer_id").alias("customer_ref"), *(c for c in df.columns if c != "customer_id")).distinct()
+
+
+# New IDs of erased customers: as many letters and digits as an ID may have characters, and no hyphen,
+# so that they never look like a personal ID.
+ERASED_ID_LENGTH = 11
+
 
-    return df.select(reference("customer_id").alias("customer_ref"), *(c for c in df.columns if c != "customer_id")).distinct()
+def _spell_id(digest: bytes) -> str:
+    number, letters = int.from_bytes(digest), string.ascii_letters + string.digits
+    return "".join(letters[number // len(letters) ** k % len(letters)] for k in range(ERASED_ID_LENGTH))
+
+
+def draw_erased_ids(tables: Mapping[str, DataFrame], erased: DataFrame) -> Callable[[str], Column]:
+    """A column function that gives each erased ID a new one that no table holds.
+
+    New IDs come from a random key that nobody keeps, so nothing links them to the old ones. A key
+    under which two new IDs, or a new and an existing one, are equal is drawn again.
+    """
+    held = reduce(DataFrame.unionByName, [df.select("customer_id") for df in tables.values()])
+    while True:
+        new_id = keyed_reference(secrets.token_bytes(32), _spell_id)
+        drawn = erased.select(new_id("customer_id").alias("customer_id"))
+        repeated = drawn.groupBy("customer_id").count().filter("count > 1").select("customer_id")
+        if repeated.unionByName(drawn.join(held, "customer_id", "left_semi")).isEmpty():
+            return new_id
+
+
+def erase_customers(tables: Mapping[str, DataFrame], erased: DataFrame, removed: list[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Erase the personal data of customers, but keep their repairs under a new ID.
+
+    Their rows in the ``removed`` tables go. In customers one row each stays, without an email. All other
+    tables get the new ID. Returns (the tables, rows removed and changed per table).
+    """
+    erased = erased.select("customer_id").distinct()
+    new_id = draw_erased_ids(tables, erased)
+    kept, counts = {}, []
+    for name, df in tables.items():
+        theirs = df.join(erased, "customer_id", "left_semi").select(*df.columns)
+        others = df.join(erased, "customer_id", "left_anti").select(*df.columns)
+        if name == "customers":
+            staying = theirs.select("customer_id", F.lit(None).cast("string").alias("email")).distinct()
+        else:
+            staying = theirs.filter(F.lit(name not in removed))
+        renamed = staying.select(*(new_id(c).alias(c) if c == "customer_id" else c for c in df.columns))
+        kept[name] = others.unionByName(renamed)
+        counts += [rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
+                   for kind, rows in (("all", theirs), ("changed", staying))]
+    tally = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum(F.when(F.col("kind") == "all", F.col("n")).otherwise(-F.col("n"))).alias("rows_removed"),
+        F.sum(F.when(F.col("kind") == "changed", F.col("n")).otherwise(0)).alias("rows_changed"))
+    return kept, tally

@@ -6,7 +6,7 @@ line is a distinct repair_parts row. Costs use today's part price; lines store n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeshop.functions import line_amount, to_cost
@@ -96,3 +96,38 @@ def job_durations(repair_jobs: DataFrame) -> DataFrame:
 
 def jobs_over_cap(job_cost: DataFrame, cap: int = 100000) -> DataFrame:
     return job_cost.filter(F.col("cost") > F.lit(cap))
+
+
+def overlapping_groups(repair_jobs: DataFrame) -> DataFrame:
+    """Every distinct job with the first and last day of the overlapping jobs it belongs to.
+
+    Jobs of a customer's bike belong together when they share a day, directly or through others.
+    Jobs without an end date, or that end before they start, are alone.
+    """
+    jobs = repair_jobs.select(*JOB_COLUMNS).distinct()
+    proper = F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(False))
+    in_order = Window.partitionBy("customer_id", "bike_code").orderBy("start_date", "end_date")
+    open_until = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.coalesce(F.col("start_date") <= open_until, F.lit(False)), 0).otherwise(1)
+    together = Window.partitionBy("customer_id", "bike_code", "group")
+    grouped = jobs.filter(proper).withColumn("apart", apart).withColumn("group", F.sum("apart").over(in_order)).select(
+        *JOB_COLUMNS, F.min("start_date").over(together).alias("first_day"), F.max("end_date").over(together).alias("last_day"))
+    return grouped.unionByName(jobs.filter(~proper).select(*JOB_COLUMNS, F.col("start_date").alias("first_day"), F.col("end_date").alias("last_day")))
+
+
+def merge_overlapping(repair_jobs: DataFrame, repair_parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(jobs, lines) after overlapping jobs of a customer's bike became one job with all their lines.
+
+    Jobs carry ``merged_jobs``, how many they were made from. Lines that then share their key are summed;
+    lines that name no job keep their key.
+    """
+    groups = overlapping_groups(repair_jobs)
+    new_key = ["customer_id", "bike_code", F.col("first_day").alias("start_date"), F.col("last_day").alias("end_date")]
+    jobs = groups.select(*new_key).groupBy(*JOB_COLUMNS).agg(F.count(F.lit(1)).alias("merged_jobs"))
+    lines = (
+        distinct_lines(repair_parts).join(groups, JOB_COLUMNS, "left")
+        .select("customer_id", "bike_code", F.coalesce("first_day", "start_date").alias("start_date"),
+                F.coalesce("last_day", "end_date").alias("end_date"), "part_code", "quantity")
+        .groupBy(*LINE_COLUMNS).agg(F.sum("quantity").cast("int").alias("quantity"))
+    )
+    return jobs, lines

@@ -1,6 +1,6 @@
-"""Forecasting part demand and predicting repair durations from past repairs.
+"""Forecasting part demand, repair durations and customers' returns from past repairs.
 
-Both models are grouped statistics that Spark computes in one or two aggregations:
+All models are grouped statistics that Spark computes in one or two aggregations:
 medians of similar past jobs for durations, and a level-times-season forecast for
 monthly part demand. Medians use an exact percentile over at most 15 distinct day values,
 so memory per group stays fixed.
@@ -116,3 +116,32 @@ def forecast_part_demand(demand: DataFrame, parts: DataFrame, history_end: dt.da
         .join(season, "moy", "left")
         .select("part_code", "month", (F.col("level") * F.coalesce("season", F.lit(1.0))).alias("forecast_quantity"))
     )
+
+
+def visits_before(jobs: DataFrame, day: F.Column) -> DataFrame:
+    """Each customer's jobs that started before a day, as a number and as its magnitude."""
+    visits = jobs.filter(F.col("start_date") < day).groupBy("customer_id").agg(F.count(F.lit(1)).alias("visits"))
+    return visits.withColumn("magnitude", F.floor(F.log2("visits")))
+
+
+def customer_return_model(repair_jobs: DataFrame, as_of: dt.date, parent_rows: int = PARENT_ROWS) -> DataFrame:
+    """The chance that each customer has a job in the year from ``as_of``.
+
+    It is the share of customers with as many jobs a year earlier who came back within that year. Few
+    customers say little, so the share is blended with that of customers with about as many jobs, and that
+    with the share of all, weighted as ``parent_rows`` customers. No job from ``as_of`` on is used.
+    """
+    jobs = distinct_jobs(repair_jobs).filter(F.col("start_date") < F.lit(as_of))
+    year_before = F.add_months(F.lit(as_of), -12)
+    returned = jobs.filter(F.col("start_date") >= year_before).select("customer_id", F.lit(1).alias("returned")).distinct()
+    shares = (
+        visits_before(jobs, year_before).join(returned, "customer_id", "left")
+        .groupBy("visits", "magnitude").agg(F.count("returned").alias("came"), F.count(F.lit(1)).alias("customers"))
+    )
+    came, customers = shares.agg(F.sum("came"), F.sum("customers")).first()
+    out = visits_before(jobs, F.lit(as_of)).withColumn("return_probability", F.lit(came / customers if customers else 0.5))
+    for level in ("magnitude", "visits"):
+        alike = shares.groupBy(level).agg(F.sum("came").alias("came"), F.sum("customers").alias("customers"))
+        blended = (F.coalesce("came", F.lit(0)) + F.col("return_probability") * parent_rows) / (F.coalesce("customers", F.lit(0)) + parent_rows)
+        out = out.join(alike, level, "left").withColumn("return_probability", blended).drop("came", "customers")
+    return out.select("customer_id", "return_probability")

@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from spokeshop.operators import changes, history, identity, stands
+from spokeshop.operators import changes, history, identity, models, stands
+from spokeshop.operators.jobs import merge_overlapping
 from spokeshop.plans import workshop
 from spokeshop.plans.changes import RejectedRows, insert_new_records
 from spokeshop.schema import ALL_TABLES, load_order
@@ -124,15 +125,22 @@ def test_stands_are_as_few_as_the_busiest_day_needs(spark):
         start = D(2024, 1, 1) + dt.timedelta(days=choose.randint(0, 40))
         jobs.append((cid(n % 90), bike(n), start, start + dt.timedelta(days=choose.choice((-1, 0, 0, 0, 1, 2, 3, 30)))))
     jobs += [(cid(n), bike(n), D(2024, 1, 5), D(2024, 1, 6)) for n in range(1000, 1200)] + [(cid(1), bike(1), D(2024, 1, 1), None)]
-    for size in (7, 10**6):
-        got = stands.assign_stands(make(spark, "repair_jobs", jobs + jobs[:5]), size).collect()
-        open_on, used = Counter(), Counter()
-        for r in got:
-            for d in range((r.end_date - r.start_date).days + 1):
-                open_on[r.start_date + dt.timedelta(days=d)] += 1
-                used[r.stand, r.start_date + dt.timedelta(days=d)] += 1
-        assert len(got) == len({j for j in jobs if j[3] and j[3] >= j[2]}) and max(used.values()) == 1
-        assert {r.stand for r in got} == set(range(1, max(open_on.values()) + 1))
+    table, proper = make(spark, "repair_jobs", jobs + jobs[:5]), {j for j in jobs if j[3] and j[3] >= j[2]}
+    open_on, used = Counter(), Counter()
+    got = stands.assign_stands(table).collect()
+    for r in got:
+        for d in range((r.end_date - r.start_date).days + 1):
+            open_on[r.start_date + dt.timedelta(days=d)] += 1
+            used[r.stand, r.start_date + dt.timedelta(days=d)] += 1
+    assert {tuple(r)[:4] for r in got} == proper and len(got) == len(proper) and max(used.values()) == 1
+    assert {r.stand for r in got} == set(range(1, max(open_on.values()) + 1))
+    # Serving the jobs one after another on three quarters of the stands gives the same schedule.
+    free, wanted = [D.min] * -(-3 * max(open_on.values()) // 4), []
+    for c, b, start, end in sorted(proper, key=lambda j: (j[2], j[3], j[0], j[1])):
+        begin = max(start, min(free))
+        free[free.index(min(free))] = begin + (end - start) + dt.timedelta(days=1)
+        wanted.append((c, b, start, end, begin, (begin - start).days))
+    assert sorted(map(tuple, stands.schedule_jobs(table).collect())) == sorted(wanted)
 
 
 def test_facts_are_divided_by_month(spark, sf_small):
@@ -143,3 +151,36 @@ def test_facts_are_divided_by_month(spark, sf_small):
     assert written.filter(F.col("start_month") != F.trunc("start_date", "month")).count() == 0
     plan = written.filter(F.col("start_month") == F.lit(D(2024, 3, 1)))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(start_month" in plan
+
+
+def test_overlapping_jobs_merge_with_their_lines(spark):
+    day = lambda n: D(2024, 5, n)
+    job = lambda a, b, c="c": (c, "b", day(a), day(b) if b else None)
+    jobs = make(spark, "repair_jobs", [job(1, 9), job(2, 3), job(9, 10), job(11, 11), job(11, 11), job(20, None), job(8, 5), job(3, 3, "d")])
+    lines = make(spark, "repair_parts", [(*job(1, 9), "P", 2), (*job(2, 3), "P", 2), (*job(2, 3), "Q", None), (*job(1, 10), "P", 1), (*job(5, 6), "R", 4), (*job(8, 5), "S", 1)])
+    merged, moved = merge_overlapping(jobs, lines)
+    assert rows(merged) == sorted([(*job(1, 10), 3), (*job(11, 11), 1), (*job(20, None), 1), (*job(8, 5), 1), (*job(3, 3, "d"), 1)], key=str)
+    assert rows(moved) == sorted([(*job(1, 10), "P", 5), (*job(1, 10), "Q", None), (*job(5, 6), "R", 4), (*job(8, 5), "S", 1)], key=str)
+    again, same = merge_overlapping(merged, moved)
+    assert rows(again.drop("merged_jobs")) == rows(merged.drop("merged_jobs")) and rows(same) == rows(moved)
+
+
+def test_erased_customers_keep_their_repairs_under_a_new_id(spark):
+    t = state_a(spark)
+    names = ["customers", "phone_numbers", "repair_jobs", "repair_parts"]
+    before = {n: t[n] for n in names} | {"customers": t["customers"].union(make(spark, "customers", [(cid(1), "second")]))}
+    kept, tally = identity.erase_customers(before, t["customers"].filter(F.col("customer_id") == cid(1)), ["phone_numbers"])
+    assert rows(tally) == [("customers", 1, 1), ("phone_numbers", 1, 0), ("repair_jobs", 0, 2), ("repair_parts", 0, 2)]
+    new, = (r[0] for r in rows(kept["customers"].filter(F.col("email").isNull()), "customer_id"))
+    assert len(new) == 11 and "-" not in new and all(df.filter(F.col("customer_id") == cid(1)).isEmpty() for df in kept.values())
+    assert kept["repair_jobs"].filter(F.col("customer_id") == new).count() == 2 and kept["repair_jobs"].count() == 8
+
+
+def test_return_chances_beat_one_chance_for_all(spark, sf_small):
+    jobs = read_table(spark, sf_small, "repair_jobs").dropna()
+    came = {r[0] for r in rows(jobs.filter(F.year("start_date") == 2025), "customer_id")}
+    chances = rows(models.customer_return_model(jobs, D(2025, 1, 1)))
+    share = sum(c in came for c, _ in chances) / len(chances)
+    error = sum((p - (c in came)) ** 2 for c, p in chances) / len(chances)
+    assert len({c for c, _ in chances}) == len(chances) and error <= 0.95 * share * (1 - share)
+    assert models.customer_return_model(jobs.limit(0), D(2025, 1, 1)).count() == 0
