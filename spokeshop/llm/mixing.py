@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spokeshop.llm.tables import staged
+from spokeshop.llm.tables import as_input, staged
 
 RANGE_BITS = 14
 Path = tuple
@@ -66,7 +66,7 @@ def leaf_budgets(tokens: Mapping[Path, int], weights: Mapping[Path, float], budg
 
 def mix_sources(documents: DataFrame, levels: Mapping[str, str], tokens: str, weights: Mapping[Path, float],
                 budget: int | None = None, epochs: int = 2, seed: int = 0, key: str = "doc_id") -> DataFrame:
-    """The chosen documents, with all their columns, ``_tokens`` and ``_epoch``.
+    """The chosen documents, with all their columns, ``_tokens`` and ``_epoch`` (in place of columns so named).
 
     ``levels`` names the tree's levels from the top, each with the SQL expression of a row's node;
     NULL is a node of its own. ``tokens`` is the SQL expression of a row's length. ``weights`` maps a path such as ``("web", "en")`` to its weight among its
@@ -77,8 +77,9 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, str], tokens: str, we
     """
     spark = documents.sparkSession
     names = [f"_level{i}" for i in range(len(levels))]
-    marked = documents.withColumns(dict(zip(names, map(F.expr, levels.values()))) | {
-        "_tokens": F.coalesce(F.expr(tokens), F.lit(0)).cast("long"), "_key": F.col(key)})
+    marked = documents.select(
+        as_input(documents, ["_tokens", "_epoch"]), *(F.expr(node).alias(name) for name, node in zip(names, levels.values())),
+        F.coalesce(F.expr(tokens), F.lit(0)).cast("long").alias("_tokens"), F.col(key).alias("_key"))
     rows = staged(marked.select(*names, "_tokens", "_key"), "mixing")
     held = {tuple(r[:-1]): r[-1] for r in rows.groupBy(*names).agg(F.sum("_tokens")).collect()}
     shares = leaf_budgets(held, weights, sum(held.values()) if budget is None else budget, epochs)
@@ -114,5 +115,5 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, str], tokens: str, we
     return (
         marked.alias("r").join(limits.alias("p"), same_leaf)
         .withColumn("_epoch", F.explode(F.when(taken > 0, F.sequence(F.lit(0).cast("long"), taken - 1))))
-        .select(*(f"r.{c}" for c in documents.columns), "_tokens", "_epoch")
+        .select("r._input.*", "_tokens", "_epoch")
     )

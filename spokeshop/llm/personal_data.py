@@ -19,7 +19,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeshop.llm.tables import staged
+from spokeshop.llm.tables import as_input, staged
 
 # Kind, pattern, and the condition that a matched string m must meet. Possessive quantifiers and
 # the test that a match starts where a run of its characters does keep the search linear.
@@ -57,6 +57,19 @@ FEATURES = {
 }
 
 
+def pieces(items: Column) -> Column:
+    """An array cut into about as many pieces as each has items.
+
+    Growing an array or a string copies it each time. Growing only pieces keeps a text with very
+    many spans from taking time in the square of their number.
+    """
+    def cut(a: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(a))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(a) - 1) / size).cast("int")), lambda k: F.slice(a, k * size + 1, size))
+
+    return F.flatten(F.transform(F.filter(F.array(items), lambda a: F.size(a) > 0), cut))
+
+
 def found_spans(text: str, pattern: str) -> Column:
     """Every leftmost match in a text column, with code-point offsets and the text before it.
 
@@ -75,7 +88,13 @@ def found_spans(text: str, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), m["match"].alias("match"), F.right(m["gap"], F.lit(24)).alias("before"))
         return F.struct(F.concat(done["spans"], F.array(span)).alias("spans"), end.alias("at"))
 
-    placed = F.aggregate(pairs, F.struct(none.alias("spans"), F.lit(0).alias("at")), extend, lambda done: done["spans"])
+    def next_piece(done: Column, piece: Column) -> Column:
+        placed = F.aggregate(piece, F.struct(none.alias("spans"), done["at"].alias("at")), extend)
+        return F.transform(F.array(placed), lambda p: F.struct(
+            F.concat(done["pieces"], F.array(p["spans"])).alias("pieces"), p["at"].alias("at")))[0]
+
+    placed = F.aggregate(pieces(pairs), F.struct(F.array().cast(f"array<array<{SPAN}>>").alias("pieces"), F.lit(0).alias("at")),
+                         next_piece, lambda done: F.flatten(done["pieces"]))
     return F.when(F.regexp_like(text, p), placed).otherwise(none)
 
 
@@ -150,17 +169,25 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: list[str]
     candidates that the classifier accepts and that overlap none of them, as kinds key and number.
     A NULL text has no spans; repeated rows are kept.
     """
-    marked = _base_spans(documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))).withColumn(
-        "_more", F.concat(found_spans("_text", KEY), found_spans("_text", NUMBER)))
+    rows = documents if keep is None else documents.select(text, *(c for c in keep if c != text))
+    outputs = ["base_spans", "spans", *([text] if keep is not None and text not in keep else [])]
+    marked = (
+        _base_spans(rows.select(as_input(rows, outputs), F.coalesce(F.col(text), F.lit("")).alias("_text")))
+        .withColumn("_more", F.concat(found_spans("_text", KEY), found_spans("_text", NUMBER)))
+        .withColumn("_groups", F.transform(pieces(F.col("_base")), lambda g: F.struct(
+            g[0]["start"].alias("start"), F.array_max(F.transform(g, lambda s: s["end"])).alias("end"), g.alias("spans"))))
+    )
     described = ", ".join(f"{sql} as {name}" for name, sql in {**VOTES, **FEATURES}.items())
-    clear = "filter(_more, s -> not exists(_base, b -> b.start < s.end and s.start < b.end))"
+    # As the value of a lambda variable the groups are made once, and not again for every candidate.
+    clear = """transform(array(_groups), groups -> filter(_more, s -> not exists(groups, g -> g.start < s.end and s.start < g.end
+        and exists(g.spans, b -> b.start < s.end and s.start < b.end))))[0]"""
     rows = staged(
         marked.withColumn("_more", F.expr(f"transform({clear}, s -> struct(s.start as start, s.end as end, {described}))"))
-        .select(*(documents.columns if keep is None else keep), F.col("_base").alias("base_spans"), "_more"), "personal-data")
+        .select("_input", F.col("_base").alias("base_spans"), "_more"), "personal-data")
     odds = train(rows.select(F.explode("_more").alias("c")).select("c.*"))
     accepted = (f"transform(filter(_more, c -> {odds} > 0), "
                 f"c -> struct(c.start as start, if(c.form = 'key', {len(BASE_KINDS)}, {len(BASE_KINDS) + 1}) as rank, c.form as kind, c.end as end))")
-    return rows.withColumn("spans", F.expr(f"sort_array(concat(base_spans, {accepted}))")).drop("_more")
+    return rows.select("_input.*", "base_spans", F.expr(f"sort_array(concat(base_spans, {accepted}))").alias("spans"))
 
 
 def span_list(spans: str) -> Column:
@@ -170,7 +197,20 @@ def span_list(spans: str) -> Column:
 
 def mask(text: str, spans: str) -> Column:
     """The text with every span replaced by its kind in brackets; overlapping spans by the first one's."""
-    return F.expr(f"""
-        aggregate({spans}, struct('' as done, 0 as at), (a, s) -> struct(
-            if(s.start < a.at, a.done, concat(a.done, substring({text}, a.at + 1, s.start - a.at), '[', upper(s.kind), ']')) as done,
-            greatest(a.at, s.end) as at), a -> concat(a.done, substring({text}, a.at + 1)))""")
+    whole = F.col(text)
+
+    def replace(done: Column, s: Column, part: Column, first: Column) -> Column:
+        gap = F.substring(part, done["at"] - first + 1, s["start"] - done["at"])
+        masked = F.concat(done["text"], gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return F.struct(F.when(s["start"] < done["at"], done["text"]).otherwise(masked).alias("text"), F.greatest(done["at"], s["end"]).alias("at"))
+
+    def next_piece(done: Column, piece: Column) -> Column:
+        # The piece's part of the text is cut out once, so that no span is looked up from the text's start.
+        length = F.greatest(F.array_max(F.transform(piece, lambda s: s["end"])) - done["at"], F.lit(0))
+        masked = F.transform(F.array(F.substring(whole, done["at"] + 1, length)), lambda part: F.aggregate(
+            piece, F.struct(F.lit("").alias("text"), done["at"].alias("at")), lambda d, s: replace(d, s, part, done["at"])))
+        return F.transform(masked, lambda m: F.struct(F.concat(done["parts"], F.array(m["text"])).alias("parts"), m["at"].alias("at")))[0]
+
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
+    return F.aggregate(pieces(F.col(spans)), start, next_piece, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(whole, done["at"] + 1, F.length(whole))))

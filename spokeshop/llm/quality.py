@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeshop.llm.tables import staged
+from spokeshop.llm.tables import as_input, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
@@ -69,8 +69,9 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     equal an earlier line), n_repeat_words (words in 8-word windows found twice or more), and
     the measures named in RULES. Input columns with one of these names are replaced.
     """
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *(r.measure for r in RULES)]
     return (
-        documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+        documents.select(as_input(documents, measures), F.coalesce(F.col(text), F.lit("")).alias("_text"))
         .withColumn("_words", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)))
         .withColumn("_lines", F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"))
         .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
@@ -94,7 +95,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
             "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
             "echo_share": F.col("_echoes") / F.greatest("n_words", F.lit(1)),
         })
-        .drop("_text", "_words", "_lines", "_hashes", "_pairs", "_fours", "_capitals", "_n_lines", "_echoes")
+        .select("_input.*", *measures)
     )
 
 
@@ -137,9 +138,9 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     measured = staged(
         measured.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")), "quality")
     limits = thresholds(measured, rules)
-    within = F.expr(" and ".join(f"{r.measure} <= max_{r.measure}" for r in rules))
+    within = F.expr(" and ".join(f"{r.measure} <= t.max_{r.measure}" for r in rules))
     return (
         measured.alias("m")
         .join(limits.alias("t"), F.col("m.lang").eqNullSafe(F.col("t.lang")) & F.col("m.source").eqNullSafe(F.col("t.source")), "left")
-        .select("m.*", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))
+        .select(*(f"m.{c}" for c in measured.columns if c != "kept"), (~F.col("m.base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))
     )

@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spokeshop.llm.components import connected_components
-from spokeshop.llm.tables import staged
+from spokeshop.llm.tables import as_input, staged
 
 POSTING_PAIRS = 64
 HASH_SEED = 42
@@ -131,8 +131,7 @@ def first_of_each_group(documents: DataFrame, words: int = 3, max_distance: int
     The one with the smallest ``key`` stays; of rows that repeat it, one stays, and a group whose
     keys are all NULL keeps one row too.
     """
-    rows = staged(documents.withColumn("_row", F.monotonically_increasing_id()), "simhash")
-    groups = near_duplicates(rows.withColumn("_place", F.struct(F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)), "_row")),
-                             words, max_distance, "_place", text)
-    chosen = groups.filter("_place = component").select("_place._row")
-    return rows.join(chosen, "_row", "left_semi").drop("_row")
+    rows = staged(documents.select(as_input(documents), F.monotonically_increasing_id().alias("_row")), "simhash")
+    place = F.struct(F.coalesce(rows["_input"][key].cast("long"), F.lit((1 << 63) - 1)).alias("key"), "_row").alias("place")
+    groups = near_duplicates(rows.select(place, rows["_input"][text].alias("text")), words, max_distance, "place", "text")
+    return rows.join(groups.filter("place = component").select("place._row"), "_row", "left_semi").select("_input.*")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeshop.session import run_folder
 from spokeshop.sources.tables import table_path, write_table
@@ -21,3 +24,11 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     costs only its own unfinished tasks, and a step used twice runs once.
     """
     return write_table(df, run_folder(df.sparkSession, job), "rows")
+
+
+def as_input(rows: DataFrame, replaced: Iterable[str] = ()) -> Column:
+    """All columns in one, ``_input``, so that none can clash with a column that an operator adds.
+
+    Those in ``replaced``, which the operator returns with its own values, are left out.
+    """
+    return F.struct(*(rows[f"`{c}`"] for c in rows.columns if c not in set(replaced))).alias("_input")

@@ -42,7 +42,8 @@ class Model:
 def _sampled(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """About ``size`` rows, chosen by a hash of the text, or all if there are fewer."""
     share = size / max(rows.count(), 1)
-    return rows if share >= 1 else rows.filter(F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # A share of all hash values, which cannot round down to nothing however many rows there are.
+    return rows if share >= 1 else rows.filter(F.xxhash64(F.lit(seed), "_key") < int(share * 2**64) - 2**63)
 
 
 def confirmed_texts(documents: DataFrame, confirmed: DataFrame, key: str = "doc_id", text: str = "text",
