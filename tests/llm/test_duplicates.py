@@ -60,6 +60,26 @@ def test_near_vectors_equal_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component) for r in got} == wanted
 
 
+def test_walking_both_trees_finds_all_links_and_skips_most_pairs():
+    rng = np.random.default_rng(4)
+
+    def block(centres, spread, n):
+        vectors = centres[rng.integers(0, len(centres), n)] + rng.normal(size=(n, 32)) * spread
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        order, nodes = near_vectors.cover_tree(vectors)
+        assert sorted(order.tolist()) == list(range(n))
+        return near_vectors.Block(vectors[order], nodes)
+
+    centres = rng.normal(size=(40, 32))
+    for spread, most in ((0.02, 0.1), (0.2, 0.3), (3.0, 1.1)):
+        a, b = block(centres, spread, 1500), block(centres, spread, 900)
+        for left, right in ((a, b), (a, a)):
+            found, measured = near_vectors.linked(left, right, 0.93)
+            assert (found == (left.vectors @ right.vectors.T >= 0.93)).all()
+            assert measured < most * found.size
+    assert near_vectors.linked(block(centres[:1], 0.0, 50), block(centres[:1], 1e-9, 50), 1.0 - 1e-12)[0].all()
+
+
 def test_repeats_equal_all_windows(spark):
     rng = np.random.default_rng(0)
     words = ["".join(rng.choice(list("abcdeé"), 3)) for _ in range(300)]
