@@ -29,6 +29,7 @@ from spokeshop.llm.pretokens import piece_encoding, split_text, token_table
 from spokeshop.llm.tables import staged
 
 WORD_BUCKETS = 64
+BUCKET_BYTES = 2 << 30
 BLOCK_CHARS = 32_000_000
 DOCUMENTS, POSITIONS = -2, -1
 COMMON = 192
@@ -171,17 +172,19 @@ def _reassemble(key: str, finish: BatchFunction | None, rows: int = 500):
     return run
 
 
-def encode(documents: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text", buckets: int = WORD_BUCKETS,
+def encode(documents: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text", buckets: int | None = None,
            block_chars: int = BLOCK_CHARS, finish: tuple[BatchFunction, str] | None = None) -> DataFrame:
     """Token ids of every text, as tiktoken's ``encode_ordinary`` gives them.
 
     Returns one row per input row with its ``key`` and ``ids`` (array of int). A NULL or empty
     text has no ids; repeated and NULL keys are kept row by row; other columns are ignored.
-    ``buckets`` splits the distinct words for encoding and ``block_chars`` bounds what one
-    task holds at a time; raise ``buckets`` with the size of the corpus. ``finish``, a function
+    ``buckets`` splits the distinct words for encoding; by default their number follows the size of the
+    texts. ``block_chars`` bounds what one task holds at a time. ``finish``, a function
     of Arrow batches and the schema it gives, is applied where the ids are put together.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    if buckets is None:
+        buckets = max(WORD_BUCKETS, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
     parts = staged(
         rows.mapInArrow(_split_blocks(buckets, block_chars), "block long, bucket int, first binary, second binary"), "bpe")
     encoded = (

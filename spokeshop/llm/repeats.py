@@ -11,6 +11,10 @@ example of each surrounding is sorted as a suffix: sampled splitters range-parti
 their leading bytes, which equal leads never cross, and each bucket sorts locally by multikey
 sorting. Common prefixes of neighbours in that order, and in the order of the reversed text
 before the anchors, give exactly the windows that occur again.
+
+A lead with very many surroundings, such as a short phrase that a third of all texts contain,
+would fill one bucket. Its windows are compared by hash instead, spread over all tasks: first
+the bytes that neighbouring windows have in common, then single windows where those recur.
 """
 
 from __future__ import annotations
@@ -20,16 +24,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from spokeshop.llm.tables import staged
+from spokeshop.llm.tables import small_enough, staged
 
 LEAD = 32
 BASE = 0x9E3779B97F4A7C15
 BUCKET_ROWS = 20_000
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 << 20
+WINDOWS_TOGETHER = 24
 
 
 @lru_cache(maxsize=1)
@@ -92,17 +98,17 @@ def _anchor_rows(length: int):
 
 def _surroundings(length: int):
     """The bytes before each anchor, nearest first, and those from it on, as far as windows reach."""
+    types = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
             for text, anchors in zip(b.column("text"), b.column("anchors").to_pylist()):
                 text = text.as_py().encode()
-                rows += [(a["lead"], a["around"], text[max(0, a["at"] - length + LEAD):a["at"]][::-1],
+                rows += [(a["lead"], a["around"], a["crowded"], text[max(0, a["at"] - length + LEAD):a["at"]][::-1],
                           text[a["at"]:a["at"] + length]) for a in anchors]
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                                  names=["lead", "around", "before", "suffix"])
+            columns = list(zip(*rows)) or [()] * len(types)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["lead", "around", "crowded", "before", "suffix"])
 
     return run
 
@@ -191,22 +197,52 @@ def _mark_bucket(length: int):
     return run
 
 
-# Sorted spans with touching ones joined: done holds the finished ones, open the one still growing.
-_MERGED = """
-    aggregate(spans, struct(slice(spans, 1, 0) as done, spans[0] as open),
-              (a, s) -> if(s.from <= a.open.to,
-                           struct(a.done as done, struct(a.open.from as from, greatest(a.open.to, s.to) as to) as open),
-                           struct(concat(a.done, array(a.open)) as done, s as open)),
-              a -> concat(a.done, array(a.open)))"""
+def crowded_ranges(anchors: DataFrame, length: int) -> DataFrame:
+    """What ``_mark_bucket`` finds, for leads with too many surroundings for one task.
 
+    ``anchors`` has lead, around, before and suffix. Windows are numbered by how many bytes before the
+    anchor they begin. All contain the lead, so those that occur again cover one range.
+    """
+    reach = length - LEAD
 
-def _with_small(rows: DataFrame, keyed: DataFrame, how: str, broadcast_rows: int) -> DataFrame:
+    def recurring(rows: DataFrame, together: int) -> DataFrame:
+        """Rows for which the windows from ``first`` on share bytes that another row has too."""
+        shared = rows.withColumn("right", length - F.least(F.col("first") + together - 1, F.lit(reach))).filter(
+            "length(before) >= first and length(suffix) >= right"
+        ).select("lead", "around", "first", F.expr("xxhash64(lead, first, substring(before, 1, first), substring(suffix, 1, right))").alias("core"))
+        return shared.join(shared.groupBy("core").count().filter("count > 1"), "core", "left_semi").drop("core")
+
+    several = recurring(anchors.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(reach), F.lit(WINDOWS_TOGETHER)))), WINDOWS_TOGETHER)
+    each = F.explode(F.sequence("first", F.least(F.col("first") + WINDOWS_TOGETHER - 1, F.lit(reach))))
+    single = recurring(anchors.join(several, ["lead", "around"]).withColumn("first", each), 1)
+    return single.groupBy("lead", "around").agg((-F.max("first")).alias("from"), (length - F.min("first")).alias("to"))
+
+
+def _join_touching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins sorted spans of a text that touch or overlap."""
+    for b in batches:
+        spans = b.column("spans")
+        row = np.repeat(np.arange(b.num_rows), pc.list_value_length(spans).to_numpy())
+        # Each text gets its own range of numbers, so that all are joined in one pass.
+        start, end = (spans.flatten().field(i).to_numpy() + (row << 32) for i in (0, 1))
+        reached = np.maximum.accumulate(end)
+        opens = np.ones(len(start), bool)
+        opens[1:] = start[1:] > reached[:-1]
+        closes = np.append(opens[1:], True)[:len(start)]
+        joined = pa.StructArray.from_arrays([pa.array((x & 0xFFFFFFFF).astype("i4")) for x in (start[opens], reached[closes])], ["from", "to"])
+        offsets = np.append(0, np.cumsum(np.bincount(row[opens], minlength=b.num_rows)))
+        yield pa.record_batch([b.column("text_id"), b.column("n_bytes"), pa.ListArray.from_arrays(pa.array(offsets.astype("i4")), joined)],
+                              names=["text_id", "n_bytes", "spans"])
+
+
+def _with_small(rows: DataFrame, keyed: DataFrame, items: str, how: str, broadcast_bytes: int) -> DataFrame:
     """Join texts to a staged table by text, without moving the texts if that table is small."""
-    small = keyed.count() <= broadcast_rows
+    small = small_enough(keyed, 64 + 64 * F.size(items), broadcast_bytes)
     return rows.join(F.broadcast(keyed) if small else keyed, ["text_id", "n_bytes"], how)
 
 
-def repeated_spans(texts: DataFrame, length: int = 200, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = 200, broadcast_bytes: int = BROADCAST_BYTES,
+                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """For rows (text_id, n_bytes, text), the ranges of every text's bytes that occur again.
 
     Returns text_id, n_bytes and ``spans`` (array of from, to, in order) for texts that have any.
@@ -219,17 +255,19 @@ def repeated_spans(texts: DataFrame, length: int = 200, broadcast_rows: int = BR
     settled = kinds.filter("members > 1").select(
         "lead", "around", F.lit(None).cast("int").alias("from"), F.lit(None).cast("int").alias("to"))
 
-    contested = kinds.groupBy("lead").count().filter("count > 1").select("lead")
+    contested = kinds.groupBy("lead").count().filter("count > 1").select(
+        "lead", (F.col("count") > bucket_rows).alias("crowded"))
     examples = staged(
         kinds.join(contested, "lead").groupBy("example.text_id", "example.n_bytes")
-        .agg(F.collect_list(F.struct("lead", "around", "example.at")).alias("anchors")), "repeats")
+        .agg(F.collect_list(F.struct("lead", "around", "crowded", "example.at")).alias("anchors")), "repeats")
     suffixes = staged(
-        _with_small(texts, examples, "inner", broadcast_rows).dropDuplicates(["text_id", "n_bytes"])
-        .select("text", "anchors").mapInArrow(_surroundings(length), "lead long, around long, before binary, suffix binary"), "repeats")
+        _with_small(texts, examples, "anchors", "inner", broadcast_bytes).dropDuplicates(["text_id", "n_bytes"])
+        .select("text", "anchors").mapInArrow(_surroundings(length), "lead long, around long, crowded boolean, before binary, suffix binary"), "repeats")
     leading = F.substring("suffix", 1, LEAD)
     marked = (
-        suffixes.repartitionByRange(leading).sortWithinPartitions(leading)
+        suffixes.filter("not crowded").repartitionByRange(leading).sortWithinPartitions(leading)
         .mapInArrow(_mark_bucket(length), "lead long, around long, from int, to int")
+        .unionByName(crowded_ranges(suffixes.filter("crowded"), length))
     )
     reach = length - LEAD
     span = F.struct(
@@ -238,7 +276,7 @@ def repeated_spans(texts: DataFrame, length: int = 200, broadcast_rows: int = BR
     return staged(
         hits.join(settled.unionByName(marked), ["lead", "around"])
         .groupBy("text_id", "n_bytes").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-        .withColumn("spans", F.expr(_MERGED)), "repeats")
+        .mapInArrow(_join_touching, "text_id long, n_bytes int, spans array<struct<from:int,to:int>>"), "repeats")
 
 
 def _remove(key: pa.Field):
@@ -265,7 +303,7 @@ def _remove(key: pa.Field):
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text",
-                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                   broadcast_bytes: int = BROADCAST_BYTES, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One row per document: ``key``, n_bytes, n_removed, n_spans and ``kept``, the remaining bytes.
 
     A byte is removed if any string of ``length`` bytes over it starts at another place too, in
@@ -274,7 +312,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     """
     rows = documents.select(F.col(key), F.col(text).alias("text")).withColumns({
         "text_id": F.xxhash64("text"), "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0))})
-    spans = repeated_spans(rows.select("text_id", "n_bytes", "text"), length, broadcast_rows)
+    spans = repeated_spans(rows.select("text_id", "n_bytes", "text"), length, broadcast_bytes, bucket_rows)
     field = pa.field(key, to_arrow_type(documents.schema[key].dataType))
-    return _with_small(rows, spans, "left", broadcast_rows).select(key, "text", "spans").mapInArrow(
+    return _with_small(rows, spans, "spans", "left", broadcast_bytes).select(key, "text", "spans").mapInArrow(
         _remove(field), f"{key} {documents.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -26,6 +26,11 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, run_folder(df.sparkSession, job), "rows")
 
 
+def small_enough(rows: DataFrame, row_bytes: Column, limit: int) -> bool:
+    """Whether a table may be broadcast: its rows, at ``row_bytes`` each, take at most ``limit`` bytes."""
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def as_input(rows: DataFrame, replaced: Iterable[str] = ()) -> Column:
     """All columns in one, ``_input``, so that none can clash with a column that an operator adds.
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeshop.llm.pretokens import text_encoding
+from spokeshop.llm.tables import small_enough
 
 SEGMENT_CHARS = 512
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 << 20
 Count = Callable[[str], int]
 
 
@@ -97,7 +98,7 @@ def build_trees(documents: DataFrame, vocabulary: bytes, text: str = "text", siz
 
 
 def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text",
-                size: int = SEGMENT_CHARS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                size: int = SEGMENT_CHARS, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Apply edits (``key``, start, length, replacement) to rows with a text and its token tree.
 
     Returns ``key``, text, segment_chars and token_tree after the edits, with tokens_before,
@@ -108,7 +109,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: bytes, key: str
     listed = edits.groupBy(F.col(key).alias("_key")).agg(F.sort_array(F.collect_list(F.struct(
         F.coalesce("start", F.lit(0)).cast("long").alias("start"), F.coalesce("length", F.lit(0)).cast("long").alias("length"),
         F.coalesce("replacement", F.lit("")).alias("replacement")))).alias("edits"))
-    small = edits.count() <= broadcast_rows
+    small = small_enough(edits, 128 + F.coalesce(F.octet_length("replacement"), F.lit(0)), broadcast_bytes)
     rows = trees.select(F.col(key), F.col(text).alias("text"), "segment_chars", "token_tree")
     joined = rows.join(F.broadcast(listed) if small else listed, F.col(key) == F.col("_key"), "left").drop("_key")
 

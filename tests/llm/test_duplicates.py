@@ -94,6 +94,7 @@ def test_repeats_equal_all_windows(spark):
         gone = {j for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1 for j in range(i, i + 200)}
         wanted[k] = (len(gone), bytes(b for j, b in enumerate(t) if j not in gone))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for limit in (0, 1000):
-        got = repeats.remove_repeats(docs, 200, broadcast_rows=limit).collect()
+    for limit, bucket in ((0, 1000), (10**6, 1000), (10**6, 1)):
+        got = repeats.remove_repeats(docs, 200, broadcast_bytes=limit, bucket_rows=bucket).collect()
         assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in got} == wanted
+    assert repeats.remove_repeats(docs.limit(0)).count() == 0

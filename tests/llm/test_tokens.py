@@ -42,6 +42,6 @@ def test_edits_join_by_key_and_clip_to_the_text(spark):
     docs = spark.createDataFrame([(1, "one two three"), (2, None), (None, "four")], "doc_id int, text string")
     edits = spark.createDataFrame([(1, 4, 3, "2"), (1, 5, 99, "!"), (2, 7, 1, "new"), (9, 0, 1, "x")],
                                   "doc_id int, start int, length int, replacement string")
-    for limit in (0, 100):
-        out = token_trees.apply_edits(token_trees.build_trees(docs, vocabulary), edits, vocabulary, broadcast_rows=limit).collect()
+    for limit in (0, 10**6):
+        out = token_trees.apply_edits(token_trees.build_trees(docs, vocabulary), edits, vocabulary, broadcast_bytes=limit).collect()
         assert {r.doc_id: r.text for r in out} == {1: "one 2!", 2: "new", None: "four"}
