@@ -6,7 +6,7 @@ stays fixed however large a group grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeshop.operators.jobs import distinct_jobs, distinct_lines
@@ -42,9 +42,9 @@ def approx_quantity_quantiles(repair_parts: DataFrame, parts: DataFrame,
 def heavy_hitter_parts(repair_parts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Parts on at least ``min_share`` of all distinct lines, with their exact share.
 
-    Counting per part is a plain partial aggregate, so the shares are exact; the total is
-    a window over the per-part counts, one row per part code.
+    Counting per part is a plain partial aggregate, so the shares are exact; the total is a
+    sum of its own.
     """
     per_part = distinct_lines(repair_parts).groupBy("part_code").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    share = F.col("n") / per_part.agg(F.sum("n")).scalar()
     return per_part.select("part_code", share.alias("share")).filter(F.col("share") >= F.lit(min_share))
