@@ -108,19 +108,15 @@ def overlapping_jobs(repair_jobs: DataFrame, bucket_days: int = OVERLAP_BUCKET_D
 
 
 def manufacturer_name_variants(manufacturers: DataFrame) -> DataFrame:
-    """Maker names that recur under several IDs once case and surrounding spaces are folded."""
+    """Maker names that recur under several IDs once case and surrounding spaces are folded.
+
+    One row per folded name, maker and spelling, with the number of ``ids`` that share the name.
+    """
     named = manufacturers.filter(F.col("name").isNotNull()).select(
         canonical_text("name").alias("canonical_name"), "manufacturer_id", "name"
-    )
-    return (
-        named.groupBy("canonical_name")
-        .agg(
-            F.count_distinct("manufacturer_id").alias("ids"),
-            F.array_sort(F.collect_set("manufacturer_id")).alias("manufacturer_ids"),
-            F.array_sort(F.collect_set("name")).alias("spellings"),
-        )
-        .filter(F.col("ids") > 1)
-    )
+    ).distinct()
+    shared = named.groupBy("canonical_name").agg(F.count_distinct("manufacturer_id").alias("ids")).filter(F.col("ids") > 1)
+    return named.join(shared, "canonical_name").select("canonical_name", "ids", "manufacturer_id", "name")
 
 
 def misdated_repair_lines(repair_parts: DataFrame, repair_jobs: DataFrame) -> DataFrame:

@@ -184,10 +184,9 @@ _CANON_NAME = ("upper(substr(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), 1, 1)
                "lower(substr(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), 2))")
 
 MANUFACTURER_NAME_VARIANTS_SQL = f"""
-SELECT {_CANON_NAME} AS canonical_name, COUNT(DISTINCT manufacturer_id)::BIGINT AS ids,
-       list_sort(list(DISTINCT manufacturer_id)) AS manufacturer_ids, list_sort(list(DISTINCT name)) AS spellings
-FROM manufacturers WHERE name IS NOT NULL
-GROUP BY 1 HAVING COUNT(DISTINCT manufacturer_id) > 1
+WITH named AS (SELECT DISTINCT {_CANON_NAME} AS canonical_name, manufacturer_id, name FROM manufacturers WHERE name IS NOT NULL),
+shared AS (SELECT canonical_name, COUNT(DISTINCT manufacturer_id)::BIGINT AS ids FROM named GROUP BY 1 HAVING COUNT(DISTINCT manufacturer_id) > 1)
+SELECT canonical_name, ids, manufacturer_id, name FROM named JOIN shared USING (canonical_name)
 """
 
 MISDATED_REPAIR_LINES_SQL = """
