@@ -16,17 +16,20 @@ from spokeshop.llm.tables import DOCUMENT_COLUMNS, read_documents, staged
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, NULL and empty texts among them; repeated rows are judged alike."""
     return quality.judge(quality.measure(docs)).filter("kept").select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest doc_id."""
+    """Keep one document of each group of near copies: the one with the smallest doc_id.
+
+    Repeated rows count as copies, and so do all texts without a word, NULL included.
+    """
     return simhash.first_of_each_group(docs, words=3, max_distance=2).select(*DOCUMENT_COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind; texts without any stay as they are."""
+    """Replace personal data by its kind; texts without any, NULL and empty ones too, and repeated rows stay as they are."""
     masked = F.when(F.size("spans") > 0, personal_data.mask("text", "spans")).otherwise(F.col("text"))
     return (
         personal_data.find_personal_data(docs).withColumn("text", masked)
@@ -35,12 +38,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring domains, languages and sources to their target weights, repeating scarce ones up to twice."""
+    """Bring domains, languages and sources to their target weights, repeating scarce ones up to twice.
+
+    A missing language or source is a group of its own; sources with other names than usual count as curated.
+    """
     return mixing.mix_sources(docs, MIX_LEVELS, TOKENS, MIX_WEIGHTS, epochs=2, seed=17).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document."""
+    """The token ids of every document, row by row; none for a NULL or empty text."""
     return bpe.encode(docs, read_vocabulary())
 
 

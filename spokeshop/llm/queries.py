@@ -53,7 +53,7 @@ MIX_WEIGHTS = {
 }
 # The tree's levels from the top, and what counts as a token, as SQL expressions.
 MIX_LEVELS = {
-    "domain": "if(cast(substring(source, 4) as int) < 10, 'web', 'curated')",
+    "domain": "if(try_cast(substring(source, 4) as int) < 10, 'web', 'curated')",
     "lang": "lang",
     "source": "source",
 }
