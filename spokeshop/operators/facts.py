@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeshop.functions import canonical_text, line_amount, to_cost
@@ -39,12 +39,19 @@ def repair_line_facts(repair_parts: DataFrame, repair_jobs: DataFrame, bikes: Da
 DIMENSIONS = ["year", "country", "bike_type"]
 
 
+def _first_row(*group: str) -> Column:
+    """1 on one of a customer's rows in each ``group``, 0 on the others: their sum counts customers."""
+    rows = Window.partitionBy("customer_id", *group).orderBy("year", "bike_type")
+    return F.when(F.row_number().over(rows) == 1, 1).otherwise(0)
+
+
 def repair_sales_cube(repair_jobs: DataFrame, repair_parts: DataFrame, parts: DataFrame, bikes: DataFrame,
                       addresses: DataFrame) -> DataFrame:
     """Jobs, customers, units and parts cost by year, country and bike type, with every subtotal.
 
     ``level`` names the dimensions a row is summed by; the others are NULL in it. Jobs are summed per
-    customer first, so the eight levels are made from fewer rows.
+    customer first, so the eight levels are made from fewer rows. A customer has one country, so each row
+    can tell beforehand at which levels it brings a new customer, and no level has to remember them.
     """
     lines = (
         distinct_lines(repair_parts).join(parts.select("part_code", "unit_price"), "part_code", "left")
@@ -56,10 +63,16 @@ def repair_sales_cube(repair_jobs: DataFrame, repair_parts: DataFrame, parts: Da
         distinct_jobs(repair_jobs).join(lines, JOB_COLUMNS, "left").join(types, "bike_code", "left").join(places, "customer_id", "left")
         .groupBy(F.year("start_date").alias("year"), "country", "bike_type", "customer_id")
         .agg(F.count(F.lit(1)).alias("jobs"), F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+        .withColumns({"new": _first_row(), "new_in_year": _first_row("year"), "new_of_type": _first_row("bike_type")})
+    )
+    by_year, by_type = F.grouping("year") == 0, F.grouping("bike_type") == 0
+    customers = (
+        F.when(by_year & by_type, F.count(F.lit(1))).when(by_year, F.sum("new_in_year"))
+        .when(by_type, F.sum("new_of_type")).otherwise(F.sum("new"))
     )
     selected = F.concat_ws("+", *(F.when(F.grouping(d) == 0, d) for d in DIMENSIONS))
     return per_customer.cube(*DIMENSIONS).agg(
-        selected.alias("selected"), F.sum("jobs").alias("jobs"), F.count_distinct("customer_id").alias("customers"),
+        selected.alias("selected"), F.sum("jobs").alias("jobs"), customers.alias("customers"),
         F.coalesce(F.sum("units"), F.lit(0)).alias("units"), to_cost(F.coalesce(F.sum("amount"), F.lit(0)), 18).alias("parts_cost"),
     ).filter("jobs > 0").select(
         F.when(F.col("selected") == "", "total").otherwise(F.col("selected")).alias("level"), *DIMENSIONS, "jobs", "customers", "units", "parts_cost")
