@@ -86,7 +86,9 @@ def draw_erased_ids(tables: Mapping[str, DataFrame], erased: DataFrame) -> Calla
     New IDs come from a random key that nobody keeps, so nothing links them to the old ones. A key
     under which two new IDs, or a new and an existing one, are equal is drawn again.
     """
-    held = reduce(DataFrame.unionByName, [df.select("customer_id") for df in tables.values()])
+    # Only IDs of the same form can equal a new one.
+    same_form = F.col("customer_id").rlike(rf"\A[A-Za-z0-9]{{{ERASED_ID_LENGTH}}}\z")
+    held = reduce(DataFrame.unionByName, [df.select("customer_id").filter(same_form) for df in tables.values()])
     while True:
         new_id = keyed_reference(secrets.token_bytes(32), _spell_id)
         drawn = erased.select(new_id("customer_id").alias("customer_id"))
@@ -102,20 +104,21 @@ def erase_customers(tables: Mapping[str, DataFrame], erased: DataFrame, removed:
     tables get the new ID. Returns (the tables, rows removed and changed per table).
     """
     erased = erased.select("customer_id").distinct()
-    new_id = draw_erased_ids(tables, erased)
+    renamed = erased.withColumn("new_id", draw_erased_ids(tables, erased)("customer_id"))
     kept, counts = {}, []
     for name, df in tables.items():
-        theirs = df.join(erased, "customer_id", "left_semi").select(*df.columns)
-        others = df.join(erased, "customer_id", "left_anti").select(*df.columns)
         if name == "customers":
-            staying = theirs.select("customer_id", F.lit(None).cast("string").alias("email")).distinct()
+            staying = df.join(renamed, "customer_id").select(F.col("new_id").alias("customer_id"), F.lit(None).cast("string").alias("email")).distinct()
+            kept[name] = df.join(erased, "customer_id", "left_anti").select(*df.columns).unionByName(staying)
+        elif name in removed:
+            kept[name] = df.join(erased, "customer_id", "left_anti").select(*df.columns)
         else:
-            staying = theirs.filter(F.lit(name not in removed))
-        renamed = staying.select(*(new_id(c).alias(c) if c == "customer_id" else c for c in df.columns))
-        kept[name] = others.unionByName(renamed)
-        counts += [rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
-                   for kind, rows in (("all", theirs), ("changed", staying))]
-    tally = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
-        F.sum(F.when(F.col("kind") == "all", F.col("n")).otherwise(-F.col("n"))).alias("rows_removed"),
-        F.sum(F.when(F.col("kind") == "changed", F.col("n")).otherwise(0)).alias("rows_changed"))
-    return kept, tally
+            kept[name] = df.join(renamed, "customer_id", "left").select(
+                *(F.coalesce("new_id", c).alias(c) if c == "customer_id" else c for c in df.columns))
+        counts.append(df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).select("customer_id", F.lit(name).alias("table_name"), "n"))
+    # One row of an erased customer stays in customers, none in the removed tables, and all in the others.
+    changed = F.when(F.col("table_name") == "customers", 1).when(F.col("table_name").isin(removed), 0).otherwise(F.col("n"))
+    theirs = reduce(DataFrame.unionByName, counts).join(erased, "customer_id", "left_semi").withColumn("changed", changed)
+    summed = theirs.groupBy("table_name").agg(F.sum(F.col("n") - F.col("changed")).alias("rows_removed"), F.sum("changed").alias("rows_changed"))
+    names = erased.sparkSession.createDataFrame([(name,) for name in tables], "table_name string")
+    return kept, names.join(summed, "table_name", "left").fillna(0)

@@ -86,8 +86,13 @@ def erase_customers(spark: SparkSession, tables: Mapping[str, DataFrame], erased
 
     Returns how many rows of each table were removed and how many got a new ID.
     """
+    # Every table asks for the list, which is kept only as long as the job runs.
+    erased = erased.select("customer_id").distinct().persist()
     kept, tally = identity.erase_customers(tables, erased, CONTACT_TABLES)
-    write_together(kept, out_folder(spark, "erase_customers", out))
+    folder = out_folder(spark, "erase_customers", out)
+    write_together(kept, folder)
+    tally = write(tally, folder, "summary")
+    erased.unpersist()
     return tally
 
 

@@ -42,3 +42,9 @@ def test_sales_cube_remembers_no_customers_per_level(spark, lines, repair_jobs):
     by_level = [keys for keys in moves(cube) if "grouping_id" in keys]
     assert by_level and not any("customer_id" in keys for keys in by_level)
     assert {r.customers for r in cube.filter("level = 'total'").collect()} == {5}
+
+
+def test_erasing_reads_a_kept_table_once(spark, lines, repair_jobs):
+    kept, _ = identity.erase_customers({"repair_jobs": repair_jobs, "repair_parts": lines}, lines.limit(1), [])
+    assert "Union" not in plan(kept["repair_parts"])
+    assert kept["repair_parts"].count() == len(LINES)
