@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeshop.functions import canonical_text, plain_phone_digits, trim_space, valid_personal_id
@@ -33,14 +33,11 @@ def reject_duplicate_keys(df: DataFrame, key: Sequence[str], rule: str = "duplic
     alive = F.col(rule_col).isNull()
     for k in key:
         alive = alive & F.col(k).isNotNull()
-    shared = (
-        df.filter(alive).groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1).select(*key, F.lit(True).alias("_shared"))
-    )
+    sharing = F.count(F.when(alive, 1)).over(Window.partitionBy(*key))
     return (
-        df.join(shared, key, "left")
-        .withColumn(rule_col, F.when(F.col(rule_col).isNull() & F.col("_shared"), F.lit(rule)).otherwise(F.col(rule_col)))
-        .drop("_shared")
+        df.withColumn("_sharing", sharing)
+        .withColumn(rule_col, F.when(alive & (F.col("_sharing") > 1), F.lit(rule)).otherwise(F.col(rule_col)))
+        .drop("_sharing")
     )
 
 

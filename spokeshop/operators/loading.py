@@ -28,9 +28,14 @@ Persist = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
 
 def check_table(rows: DataFrame, name: str, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """Distinct rows of one table with the first load rule each breaks (NULL when loaded)."""
+    """Distinct rows of one table with the first load rule each breaks (NULL when loaded).
+
+    Rows come together by the part of their key that names a parent, or else by their key. Repeats,
+    shared keys and that parent are then found without moving them again.
+    """
     spec = TABLES[name]
-    ruled = first_broken_rule(rows.select(*spec.names).distinct(), [null_rule(spec.required), *too_long_rules(spec)])
+    together = next((fk.columns for fk in foreign_keys_of(name) if set(fk.columns) <= set(spec.key)), spec.key)
+    ruled = first_broken_rule(rows.select(*spec.names).repartition(*together).distinct(), [null_rule(spec.required), *too_long_rules(spec)])
     ruled = reject_duplicate_keys(ruled, spec.key)
     for fk in foreign_keys_of(name):
         if fk.parent in loaded:

@@ -44,6 +44,10 @@ def test_sales_cube_remembers_no_customers_per_level(spark, lines, repair_jobs):
     assert {r.customers for r in cube.filter("level = 'total'").collect()} == {5}
 
 
+def test_loaded_rows_are_moved_once(lines):
+    assert len(moves(loading.check_table(lines, "repair_parts", {}))) == 1
+
+
 def test_erasing_reads_a_kept_table_once(spark, lines, repair_jobs):
     kept, _ = identity.erase_customers({"repair_jobs": repair_jobs, "repair_parts": lines}, lines.limit(1), [])
     assert "Union" not in plan(kept["repair_parts"])
