@@ -361,14 +361,18 @@ def discontinue(tables: Mapping[str, DataFrame], listed: Mapping[str, DataFrame]
     return {name: kept[name] for name in ("manufacturers", "bikes", "parts", "compatibility")}, _all(reports)
 
 
-def upsert_accumulate(target: DataFrame, delta: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
+def upsert_accumulate(target: DataFrame, delta: DataFrame, key: Sequence[str], measure: str,
+                      together: Sequence[str] | None = None) -> DataFrame:
     """Insert delta rows with new keys and add delta measures to existing keys.
 
     The result has one row per key; its measure is the sum of the non-NULL measures of its
-    target and delta rows (NULL when there are none), so the total is conserved.
+    target and delta rows (NULL when there are none), so the total is conserved. Rows come together by
+    ``together``, a part of the key by which the result is used next (the whole key when omitted).
     """
     key = list(key)
     both = target.select(*key, F.col(measure).cast("long").alias(measure)).unionByName(
         delta.select(*key, F.col(measure).cast("long").alias(measure))
     )
+    if together:
+        both = both.repartition(*together)
     return both.groupBy(*key).agg(F.sum(measure).alias(measure))

@@ -47,7 +47,7 @@ def apply_request_stream(spark: SparkSession, path: str, folder: str,
 
 def _updated_lines(t: dict[str, DataFrame], judged: DataFrame) -> DataFrame:
     accepted = judged.filter(F.col("status") == "accepted").select(*LINE_COLUMNS, "quantity")
-    return upsert_accumulate(t["base_lines"], accepted, LINE_COLUMNS, "quantity")
+    return upsert_accumulate(t["base_lines"], accepted, LINE_COLUMNS, "quantity", together=JOB_COLUMNS)
 
 
 def _engine(name: str):
