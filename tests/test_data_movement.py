@@ -44,6 +44,12 @@ def test_sales_cube_remembers_no_customers_per_level(spark, lines, repair_jobs):
     assert {r.customers for r in cube.filter("level = 'total'").collect()} == {5}
 
 
+def test_lines_are_moved_once_to_be_merged_and_priced(spark, lines):
+    assert len(moves(jobs.merged_lines(lines))) == 1
+    priced = jobs.job_amounts(lines, table(spark, "parts", [("P1", 5, None, None)]).hint("broadcast"))
+    assert len(moves(priced)) == 1
+
+
 def test_updated_lines_are_moved_once_to_be_priced(spark, lines):
     updated = changes.upsert_accumulate(lines, lines, jobs.LINE_COLUMNS, "quantity", together=jobs.JOB_COLUMNS)
     assert len(moves(jobs.job_amounts(updated, table(spark, "parts").hint("broadcast")))) == 1
