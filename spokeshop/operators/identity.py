@@ -51,14 +51,14 @@ def replace_ids(df: DataFrame, corrections: DataFrame) -> DataFrame:
     return df.filter(~malformed).unionByName(moved.select(*replaced))
 
 
-def keyed_reference(secret: bytes, spell: Callable[[bytes], str] = bytes.hex) -> Callable[[str], Column]:
+def keyed_reference(secret: bytes, spell: Callable[[bytes], str | bytes] = bytes.hex, kind: str = "string") -> Callable[[str], Column]:
     """A column function that hides IDs behind a keyed hash (HMAC-SHA-256).
 
     IDs are few enough to try them all, so an unkeyed hash would hide nothing. The hash runs in a pandas
     function because the key would show in the query plan, and so in Spark's logs, if it were part of
     a SQL expression.
     """
-    @F.pandas_udf("string")
+    @F.pandas_udf(kind)
     def reference(ids: pd.Series) -> pd.Series:
         return ids.map(lambda i: spell(hmac.digest(secret, i.encode(), "sha256")), na_action="ignore")
 
@@ -66,8 +66,14 @@ def keyed_reference(secret: bytes, spell: Callable[[bytes], str] = bytes.hex) ->
 
 
 def with_pseudonyms(df: DataFrame, secret: bytes) -> DataFrame:
-    """Distinct rows with ``customer_ref``, a keyed hash, in place of ``customer_id``."""
-    return df.select(keyed_reference(secret)("customer_id").alias("customer_ref"), *(c for c in df.columns if c != "customer_id")).distinct()
+    """Distinct rows with ``customer_ref``, a keyed hash, in place of ``customer_id``.
+
+    Rows are dealt out and sorted by the hash, never by the ID, whose order or place would tell about it.
+    Equal references then lie side by side and take little room in a file.
+    """
+    reference = keyed_reference(secret, bytes, "binary")("customer_id").alias("customer_ref")
+    rows = df.select(reference, *(c for c in df.columns if c != "customer_id")).repartition("customer_ref").distinct()
+    return rows.sortWithinPartitions("customer_ref").withColumn("customer_ref", F.lower(F.hex("customer_ref")))
 
 
 # New IDs of erased customers: as many letters and digits as an ID may have characters, and no hyphen,

@@ -44,6 +44,11 @@ def test_sales_cube_remembers_no_customers_per_level(spark, lines, repair_jobs):
     assert {r.customers for r in cube.filter("level = 'total'").collect()} == {5}
 
 
+def test_equal_references_lie_side_by_side(lines):
+    refs = [r.customer_ref for r in identity.with_pseudonyms(lines, b"made-up key").collect()]
+    assert sum(a != b for a, b in zip(refs, refs[1:])) == len(set(refs)) - 1 == 4
+
+
 def test_lines_are_moved_once_to_be_merged_and_priced(spark, lines):
     assert len(moves(jobs.merged_lines(lines))) == 1
     priced = jobs.job_amounts(lines, table(spark, "parts", [("P1", 5, None, None)]).hint("broadcast"))
