@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeshop.functions import canonical_text, line_amount, to_cost
-from spokeshop.operators.jobs import JOB_COLUMNS, distinct_jobs, distinct_lines
+from spokeshop.operators.jobs import JOB_COLUMNS, distinct_jobs, distinct_lines, lines_with_jobs
 
 ADDRESS_ORDER = ["street", "civic_number", "zip_code", "country"]
 
@@ -21,17 +21,18 @@ def repair_line_facts(repair_parts: DataFrame, repair_jobs: DataFrame, bikes: Da
                       addresses: DataFrame, zip_codes: DataFrame) -> DataFrame:
     """Every distinct repair line with its bike, part, makers, customer's place and cost today.
 
-    Whatever finds no match is NULL, and no line is lost or repeated.
+    Whatever finds no match is NULL, and no line is lost or repeated. Lines, jobs and addresses meet by
+    customer, so the lines are moved once for all three.
     """
     cities = zip_codes.select("zip_code", "country", "city").dropDuplicates(["zip_code", "country"])
     places = first_addresses(addresses).join(cities, ["zip_code", "country"], "left").select("customer_id", "country", "city")
+    rows = lines_with_jobs(repair_parts, repair_jobs.dropna(subset=JOB_COLUMNS)).repartition("customer_id").distinct()
     return (
-        distinct_lines(repair_parts)
-        .join(distinct_jobs(repair_jobs).withColumn("job_known", F.lit(True)), JOB_COLUMNS, "left")
+        rows.withColumn("job_known", F.max("is_job").over(Window.partitionBy(*JOB_COLUMNS))).filter(~F.col("is_job"))
+        .join(places, "customer_id", "left")
         .join(bikes.select("bike_code", "bike_type", F.col("manufacturer_id").alias("bike_maker")), "bike_code", "left")
         .join(parts.select("part_code", "unit_price", F.col("manufacturer_id").alias("part_maker")), "part_code", "left")
-        .join(places, "customer_id", "left")
-        .select(*JOB_COLUMNS, "part_code", "quantity", F.coalesce("job_known", F.lit(False)).alias("job_known"), "bike_type",
+        .select(*JOB_COLUMNS, "part_code", "quantity", "job_known", "bike_type",
                 "bike_maker", "part_maker", "country", "city", to_cost(line_amount("unit_price", "quantity")).alias("line_cost"))
     )
 

@@ -44,6 +44,12 @@ def test_sales_cube_remembers_no_customers_per_level(spark, lines, repair_jobs):
     assert {r.customers for r in cube.filter("level = 'total'").collect()} == {5}
 
 
+def test_line_facts_meet_by_customer(spark, lines, repair_jobs):
+    wide = facts.repair_line_facts(lines, repair_jobs, *(table(spark, n) for n in ("bikes", "parts", "addresses", "zip_codes")))
+    assert moves(wide) and not any("start_date" in keys for keys in moves(wide))
+    assert wide.filter("job_known").count() == len(LINES)
+
+
 def test_equal_references_lie_side_by_side(lines):
     refs = [r.customer_ref for r in identity.with_pseudonyms(lines, b"made-up key").collect()]
     assert sum(a != b for a, b in zip(refs, refs[1:])) == len(set(refs)) - 1 == 4
