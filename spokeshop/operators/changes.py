@@ -111,7 +111,7 @@ def judge_new_rows(table: str, rows: DataFrame, existing: DataFrame, parents: Ma
     """
     spec = TABLES[table]
     guard = [GUARDS[table]()] if table in GUARDS else []
-    ruled = first_broken_rule(rows.select(*spec.names).distinct(), [*guard, null_rule(spec.required), *too_long_rules(spec)])
+    ruled = first_broken_rule(rows.select(*spec.names).repartition(*spec.key).distinct(), [*guard, null_rule(spec.required), *too_long_rules(spec)])
     ruled = reject_duplicate_keys(ruled, spec.key)
     ruled = reject_existing_keys(ruled, existing, spec.key)
     for fk in foreign_keys_of(table):

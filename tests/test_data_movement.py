@@ -70,6 +70,13 @@ def test_loaded_rows_are_moved_once(lines):
     assert len(moves(loading.check_table(lines, "repair_parts", {}))) == 1
 
 
+def test_new_rows_are_moved_once(spark):
+    rows = table(spark, "addresses", [("010190-0000", "Vej", "1", "1000", "Denmark")])
+    judged = changes.judge_new_rows("addresses", rows, table(spark, "addresses").hint("broadcast"), {})
+    assert len([keys for keys in moves(judged)]) == 2  # the new rows and the existing keys
+    assert judged.filter(F.col("rule").isNull()).count() == 1
+
+
 def test_erasing_reads_a_kept_table_once(spark, lines, repair_jobs):
     kept, _ = identity.erase_customers({"repair_jobs": repair_jobs, "repair_parts": lines}, lines.limit(1), [])
     assert "Union" not in plan(kept["repair_parts"])
