@@ -50,6 +50,11 @@ def test_line_facts_meet_by_customer(spark, lines, repair_jobs):
     assert wide.filter("job_known").count() == len(LINES)
 
 
+def test_merged_jobs_stay_with_their_bike(lines, repair_jobs):
+    for merged in jobs.merge_overlapping(repair_jobs, lines):
+        assert len(moves(merged)) == 1 and "start_date" not in moves(merged)[0]
+
+
 def test_equal_references_lie_side_by_side(lines):
     refs = [r.customer_ref for r in identity.with_pseudonyms(lines, b"made-up key").collect()]
     assert sum(a != b for a, b in zip(refs, refs[1:])) == len(set(refs)) - 1 == 4
