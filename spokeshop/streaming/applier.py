@@ -80,9 +80,10 @@ class RequestApplier:
         return self._classify(rows.filter(new | F.col("_late")).select(*REQUEST_COLUMNS), prior)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        reqs = rules.distinct_requests(batch.select(*REQUEST_COLUMNS))
+        reqs = batch.select(*REQUEST_COLUMNS)
         if finished_attempts(self.spark, self.log_dir):
-            judged = self._judge(reqs, read_batches(self.spark, self.log_dir).filter(F.col("batch") < batch_id))
+            log = read_batches(self.spark, self.log_dir).filter(F.col("batch") < batch_id)
+            judged = self._judge(rules.distinct_requests(reqs), log)
         else:
             judged = self._classify(reqs, None)
         write_batch(judged, self.log_dir, batch_id)

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spokeshop.operators import changes, facts, identity, jobs, loading
+from spokeshop.operators import changes, facts, identity, jobs, loading, rules
 from spokeshop.schema import ALL_TABLES
 
 DAY = dt.date(2024, 5, 1)
@@ -86,3 +86,24 @@ def test_erasing_reads_a_kept_table_once(spark, lines, repair_jobs):
     kept, _ = identity.erase_customers({"repair_jobs": repair_jobs, "repair_parts": lines}, lines.limit(1), [])
     assert "Union" not in plan(kept["repair_parts"])
     assert kept["repair_parts"].count() == len(LINES)
+
+
+NOON = dt.datetime(2024, 5, 1, 12)
+
+
+def test_requests_are_moved_and_judged_once(spark, lines, repair_jobs):
+    requests = table(spark, "part_requests", [(k, *r, NOON) for k, r in enumerate(LINES)] + [(0, *LINES[0], NOON)])
+    judged = rules.classify_requests(requests, table(spark, "compatibility", {(r[1], r[4]) for r in LINES}), repair_jobs, lines,
+                                     table(spark, "parts", [(r[4], 5, None, None) for r in LINES]))
+    assert len([keys for keys in moves(judged) if keys.startswith("seq")]) == 1
+    assert "Union" not in plan(judged)
+    assert {(r.seq, r.status, r.quantity_after) for r in judged.collect()} == {(k, "accepted", 2) for k in range(len(LINES))}
+
+
+def test_requests_without_a_job_are_capped_one_by_one(spark):
+    rows = [(None, "B1", DAY, DAY, seq, amount, 0) for seq, amount in enumerate([60, 70, None, 110])]
+    rows += [("010190-0000", "B1", DAY, DAY, seq + 10, amount, 0) for seq, amount in enumerate([60, 70, None, 40])]
+    df = spark.createDataFrame(rows, "customer_id string, bike_code string, start_date date, end_date date, seq long, amount long, base long")
+    got = {r.seq: (r.passed, r.cost_after) for r in rules.fold_cost_cap(df, cap=100).collect()}
+    assert got == {0: (True, 60), 1: (True, 70), 2: (True, 0), 3: (False, 0),
+                   10: (True, 60), 11: (False, 60), 12: (True, 60), 13: (True, 100)}
