@@ -107,3 +107,14 @@ def test_requests_without_a_job_are_capped_one_by_one(spark):
     got = {r.seq: (r.passed, r.cost_after) for r in rules.fold_cost_cap(df, cap=100).collect()}
     assert got == {0: (True, 60), 1: (True, 70), 2: (True, 0), 3: (False, 0),
                    10: (True, 60), 11: (False, 60), 12: (True, 60), 13: (True, 100)}
+
+
+def test_accepted_requests_move_to_their_lines(spark):
+    job = LINES[0][:4]
+    lines = table(spark, "repair_parts", [(*job, "P1", 2), (*job, "P1", 2), (*job, "P1", 3), (*job, "P2", None), (*job, "P3", 1)])
+    judged = spark.createDataFrame(
+        [(*job, "P1", 4, "accepted"), (*job, "P1", 4, "accepted"), (*job, "P3", 9, "rejected"), (*job, "P4", -1, "accepted")],
+        "customer_id string, bike_code string, start_date date, end_date date, part_code string, quantity int, status string")
+    updated = rules.apply_accepted(lines, judged)
+    assert len(moves(updated)) == 2 and not any("part_code" in keys for keys in moves(updated))
+    assert {r.part_code: r.quantity for r in updated.collect()} == {"P1": 13, "P2": None, "P3": 1, "P4": -1}
