@@ -3,11 +3,13 @@ results that do not depend on how the data is partitioned."""
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spokeshop.operators import rules
+from spokeshop.operators.fold import fold_batches
 from spokeshop.plans import analytics, checks, reports
 from spokeshop.sources import read_table
 from tests.compare import spark_rows
@@ -161,3 +163,15 @@ def test_add_parts_judges_every_request_once_and_conserves_quantity(spark, odd_d
     accepted = judged.filter(F.col("status") == "accepted").agg(F.sum("quantity")).first()[0] or 0
     before = merged_lines(t["repair_parts"]).agg(F.sum("quantity")).first()[0] or 0
     assert lines.agg(F.sum("quantity")).first()[0] == before + accepted
+
+
+def test_fold_carries_a_job_across_batches():
+    rows = [("a", 0, 60), ("a", 1, 50), ("a", 2, 40), ("b", 3, 70), (None, 4, 60), (None, 5, 60)]
+    schema = pa.schema({"job": pa.string(), "_limited": pa.bool_()} | {c: pa.int64() for c in ("seq", "_step", "_base", "cost_after")})
+    batches = [
+        pa.RecordBatch.from_pylist([{"job": job, "seq": seq, "_step": step, "_base": 0, "_limited": True, "cost_after": 0}
+                                    for job, seq, step in part], schema)
+        for part in (rows[:2], rows[2:5], rows[5:])
+    ]
+    got = [(r["seq"], r["passed"], r["cost_after"]) for b in fold_batches(batches, 100, ["job"], ["seq"]) for r in b.to_pylist()]
+    assert got == [(0, True, 60), (1, False, 60), (2, True, 100), (3, True, 70), (4, True, 60), (5, True, 60)]
